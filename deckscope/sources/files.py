@@ -25,8 +25,12 @@ class BattleColumns:
     loser_elixir: str = "loser_elixir"
 
 
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_battles_csv(spark: SparkSession, path: str, mapping: BattleColumns = BattleColumns(),
-                     schema: T.StructType = schemas.BATTLE_LOG) -> DataFrame:
+                     schema: T.StructType = schemas.BATTLE_LOG,
+                     timestamp_format: str = CSV_TIMESTAMP_FORMAT) -> DataFrame:
     """Typed battles from CSV files with a header, one row per CSV row.
 
     The schema is explicit (no inference pass) and checked against the header
@@ -38,6 +42,7 @@ def read_battles_csv(spark: SparkSession, path: str, mapping: BattleColumns = Ba
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("timeZone", "UTC")
+        .option("timestampFormat", timestamp_format)
         .csv(path)
     )
     return raw.select(
