@@ -34,6 +34,8 @@ def duck_rows(con, sql):
 
 
 def assert_same_rows(actual, expected):
+    actual = [tuple(_norm(x) for x in r) for r in actual]
+    expected = [tuple(_norm(x) for x in r) for r in expected]
     a, e = Counter(actual), Counter(expected)
     missing = list((e - a).elements())[:5]
     extra = list((a - e).elements())[:5]
