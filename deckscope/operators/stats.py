@@ -1,28 +1,21 @@
-"""Per-card statistics: usage, wins, losses, win rate and deck elixir.
+"""Per-card statistics: usage, wins, losses, win rate, deck elixir and relations.
 
-All six figures come from one ``groupBy("card_id")`` over the card events,
-so the events are read once and only one partial aggregate per map task
-crosses the network.
+The core figures come from one ``groupBy("card_id")`` over the card events.
+The full statistics table is computed in a single pass over the battles: one
+generator emits card events and relation pairs together and one aggregate
+sums them, so the battle data is read and shuffled once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deckscope.operators.decks import complete_winning_decks, deck_card_pairs, opposing_card_pairs
 from deckscope.operators.battles import BATTLES_CTE
-from deckscope.operators.decks import DECKS_CTE
-from deckscope.operators.events import EVENTS_CTE, card_events
-from deckscope.operators.relations import (
-    RELATIONS_CTE,
-    TOP_RELATIONS,
-    counter_counts,
-    pair_counts,
-    relation_slots,
-    top_k,
-)
-from deckscope.schemas import CARD_STATS_COLUMNS
+from deckscope.operators.decks import DECKS_CTE, deck_set
+from deckscope.operators.events import EVENTS_CTE
+from deckscope.operators.relations import RELATIONS_CTE, TOP_RELATIONS, relation_slots
+from deckscope.schemas import CARD_STATS_COLUMNS, DECK_SIZE
 
 
 def card_core_stats(events: DataFrame) -> DataFrame:
@@ -74,12 +67,169 @@ def assemble_card_stats(core: DataFrame, synergies_top: DataFrame, counters_top:
     return core.join(syn, "card_id", "left").join(ctr, "card_id", "left").select(*CARD_STATS_COLUMNS)
 
 
-def card_stats(battles: DataFrame, k: int = TOP_RELATIONS) -> DataFrame:
-    """The full statistics table from de-duplicated battles."""
-    core = card_core_stats(card_events(battles))
-    synergies = top_k(pair_counts(deck_card_pairs(complete_winning_decks(battles))), "partner_id", k)
-    counters = top_k(counter_counts(opposing_card_pairs(battles)), "counter_id", k)
-    return assemble_card_stats(core, synergies, counters, k)
+def card_contributions(battles: DataFrame, deck_size: int = DECK_SIZE) -> DataFrame:
+    """Everything a battle adds to the statistics, as rows of one shape.
+
+    kind 'card': one row per non-null slot (won, elixir); kind 'synergy': one
+    row per ordered pair of a complete winning deck; kind 'counter': one row
+    per (losing card, different winning card) when both decks are complete.
+
+    One generator emits all of them, so the battles are read and shuffled
+    once. It explodes a constant index range, cut to what the battle can
+    produce, and computes each row with array lookups and arithmetic, which
+    keeps the whole step in generated code:
+
+    * i < 2n: card event of slot i mod n on the winning (i < n) or losing side,
+    * 2n <= i < 2n + n^2: winning-deck pair (i - 2n) div n, (i - 2n) mod n,
+    * 2n + n^2 <= i < 2n + 2n^2: losing card and winning card in the same way.
+    """
+    n = deck_size
+    events_end, synergy_end, counter_end = 2 * n, 2 * n + n * n, 2 * n + 2 * n * n
+    winner = deck_set(F.col("winner_cards"))
+    loser = deck_set(F.col("loser_cards"))
+    complete_w = F.size("_w") == n
+    complete_l = F.size("_l") == n
+    limit = (
+        F.when(complete_w & complete_l, F.lit(counter_end))
+        .when(complete_w, F.lit(synergy_end))
+        .otherwise(F.lit(events_end))
+    )
+    indexes = F.lit(list(range(counter_end)))
+    sets = battles.select("winner_cards", "winner_elixir", "loser_cards", "loser_elixir",
+                          winner.alias("_w"), loser.alias("_l"))
+    exploded = sets.select("*", F.explode(F.slice(indexes, 1, limit)).alias("_i"))
+    i = F.col("_i")
+    pair = i - F.lit(events_end)
+    cross = i - F.lit(synergy_end)
+    is_event = i < events_end
+    is_synergy = (i >= events_end) & (i < synergy_end)
+    on_winner = i < n
+    kind = F.when(is_event, F.lit("card")).when(is_synergy, F.lit("synergy")).otherwise(F.lit("counter"))
+    card = (
+        F.when(is_event, F.when(on_winner, F.get(F.col("winner_cards"), i))
+               .otherwise(F.get(F.col("loser_cards"), i - F.lit(n))))
+        .when(is_synergy, F.get(F.col("_w"), F.floor(pair / n).cast("int")))
+        .otherwise(F.get(F.col("_l"), F.floor(cross / n).cast("int")))
+    )
+    other = (
+        F.when(is_event, F.lit(None).cast("int"))
+        .when(is_synergy, F.get(F.col("_w"), pair % n))
+        .otherwise(F.get(F.col("_w"), cross % n))
+    )
+    won = F.when(is_event, F.when(on_winner, F.lit(1)).otherwise(F.lit(0)))
+    elixir = F.when(is_event, F.when(on_winner, F.col("winner_elixir")).otherwise(F.col("loser_elixir")))
+    rows = exploded.select(kind.alias("kind"), card.alias("card_id"), other.alias("other_id"),
+                           won.alias("won"), elixir.alias("elixir"))
+    return rows.where(F.col("card_id").isNotNull() & ~F.col("card_id").eqNullSafe(F.col("other_id")))
+
+
+SUM_KEYS = ["kind", "card_id", "other_id"]
+SUM_VALUES = ["n", "w", "sw", "cw", "sl", "cl"]
+
+
+def contribution_sums(contributions: DataFrame) -> DataFrame:
+    """Additive totals per (kind, card_id, other_id).
+
+    n counts rows (appearances, or pair and counter counts), w winning rows,
+    sw/cw and sl/cl the sum and number of non-null elixir values of won and
+    lost rows. The table has at most C + 2 * C * (C - 1) rows for C cards and
+    totals of disjoint inputs simply add, which is what the incremental and
+    streaming paths rely on.
+    """
+    won, lost = F.col("won") == 1, F.col("won") == 0
+    return contributions.groupBy(*SUM_KEYS).agg(
+        F.count("*").alias("n"),
+        F.count_if(won).alias("w"),
+        F.sum(F.when(won, F.col("elixir"))).alias("sw"),
+        F.count(F.when(won, F.col("elixir"))).alias("cw"),
+        F.sum(F.when(lost, F.col("elixir"))).alias("sl"),
+        F.count(F.when(lost, F.col("elixir"))).alias("cl"),
+    )
+
+
+def add_sums(*tables: DataFrame) -> DataFrame:
+    """Add totals tables of disjoint inputs."""
+    union = tables[0].select(*SUM_KEYS, *SUM_VALUES)
+    for t in tables[1:]:
+        union = union.unionByName(t.select(*SUM_KEYS, *SUM_VALUES))
+    return union.groupBy(*SUM_KEYS).agg(
+        F.sum("n").cast("long").alias("n"), F.sum("w").cast("long").alias("w"),
+        F.sum("sw").alias("sw"), F.sum("cw").cast("long").alias("cw"),
+        F.sum("sl").alias("sl"), F.sum("cl").cast("long").alias("cl"),
+    )
+
+
+def ranked_relations(sums: DataFrame, k: int = TOP_RELATIONS) -> DataFrame:
+    """(card_id, kind, rank, other_id, cnt): top k synergies and counters per card."""
+    order = Window.partitionBy("card_id", "kind").orderBy(F.col("n").desc(), F.col("other_id").asc())
+    return (
+        sums.where(F.col("kind") != "card")
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= F.lit(k))
+        .select("card_id", "kind", F.col("rank").cast("int").alias("rank"), "other_id",
+                F.col("n").cast("long").alias("cnt"))
+    )
+
+
+def card_totals(sums: DataFrame) -> DataFrame:
+    """(card_id, total_appearances, wins, losses, win_rate) from totals."""
+    return sums.where(F.col("kind") == "card").select(
+        "card_id",
+        F.col("n").cast("long").alias("total_appearances"),
+        F.col("w").cast("long").alias("wins"),
+        (F.col("n") - F.col("w")).cast("long").alias("losses"),
+        (F.col("w") / F.col("n")).alias("win_rate"),
+    )
+
+
+def stats_from_sums(sums: DataFrame, k: int = TOP_RELATIONS) -> DataFrame:
+    """The statistics table from totals: core figures and k ranked relation slots."""
+    relations = ranked_relations(sums, k).select(
+        "card_id", "kind", "rank", "other_id", F.lit(None).cast("long").alias("n"),
+        *[F.lit(None).cast(t).alias(c) for c, t in
+          (("w", "long"), ("sw", "double"), ("cw", "long"), ("sl", "double"), ("cl", "long"))])
+    cards = sums.where(F.col("kind") == "card").select(
+        "card_id", "kind", F.lit(None).cast("int").alias("rank"), "other_id", *SUM_VALUES)
+    is_card = F.col("kind") == "card"
+
+    def card_value(c: str) -> Column:
+        return F.max(F.when(is_card, F.col(c)))
+
+    def slot(kind: str, r: int) -> Column:
+        return F.max(F.when((F.col("kind") == kind) & (F.col("rank") == r), F.col("other_id")))
+
+    folded = cards.unionByName(relations).groupBy("card_id").agg(
+        *[card_value(c).alias(c) for c in SUM_VALUES],
+        *[slot("synergy", r).alias(f"top_synergy_{r}") for r in range(1, k + 1)],
+        *[slot("counter", r).alias(f"top_counter_{r}") for r in range(1, k + 1)],
+    ).where(F.col("n").isNotNull())
+    return folded.select(
+        "card_id",
+        F.col("n").cast("long").alias("total_appearances"),
+        F.col("w").cast("long").alias("wins"),
+        (F.col("n") - F.col("w")).cast("long").alias("losses"),
+        (F.col("w") / F.col("n")).alias("win_rate"),
+        (F.col("sw") / F.nullif(F.col("cw"), F.lit(0))).alias("avg_elixir_win"),
+        (F.col("sl") / F.nullif(F.col("cl"), F.lit(0))).alias("avg_elixir_loss"),
+        ((F.coalesce(F.col("sw"), F.lit(0.0)) + F.coalesce(F.col("sl"), F.lit(0.0)))
+         / F.nullif(F.col("cw") + F.col("cl"), F.lit(0))).alias("avg_elixir"),
+        *[f"top_synergy_{r}" for r in range(1, k + 1)],
+        *[f"top_counter_{r}" for r in range(1, k + 1)],
+    )
+
+
+def battle_sums(battles: DataFrame, deck_size: int = DECK_SIZE) -> DataFrame:
+    """Totals of a set of de-duplicated battles, from one pass over them."""
+    return contribution_sums(card_contributions(battles, deck_size))
+
+
+def card_stats(battles: DataFrame, k: int = TOP_RELATIONS, deck_size: int = DECK_SIZE) -> DataFrame:
+    """The full statistics table from de-duplicated battles in a single pass.
+
+    One aggregate keyed by (kind, card_id, other_id) yields the core counts,
+    elixir sums and both relation counts; everything after it is small.
+    """
+    return stats_from_sums(battle_sums(battles, deck_size), k)
 
 
 CORE_CTE = """

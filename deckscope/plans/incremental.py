@@ -5,9 +5,9 @@ run writes into its own folder:
 
 * ``battles/run=<n>``: the battles of the window not stored by an earlier
   run, partitioned by battle date,
-* ``totals``: absolute running totals after the run (per-card sums, pair
-  counts, counter counts), and ``card_stats``: the statistics table ranked
-  from them,
+* ``sums``: absolute running totals after the run (per-card counts and
+  elixir sums, pair counts, counter counts), and ``card_stats``: the
+  statistics table ranked from them,
 
 and then commits by appending (run, last ingested_at) to a commit table.
 Readers and later runs see committed runs only, so a run that dies midway
@@ -29,10 +29,7 @@ from pyspark.sql import types as T
 
 from deckscope import schemas
 from deckscope.operators import battles as B
-from deckscope.operators import relations as R
 from deckscope.operators import stats as S
-from deckscope.operators.decks import complete_winning_decks, deck_card_pairs, opposing_card_pairs
-from deckscope.operators.events import card_events
 
 STORED_BATTLES = T.StructType(schemas.BATTLES.fields + [T.StructField("battle_date", T.DateType())])
 
@@ -86,11 +83,12 @@ class IncrementalStore:
             stored = stored.where(F.col("battle_date").isin(dates))
         return stored
 
-    def totals(self, spark: SparkSession, part: str) -> DataFrame | None:
+    def sums(self, spark: SparkSession) -> DataFrame | None:
+        """Running totals after the last committed run."""
         runs = self.committed(spark)
         if not runs:
             return None
-        return spark.read.parquet(f"{self.run_dir(runs[-1].run)}/totals/{part}")
+        return spark.read.parquet(f"{self.run_dir(runs[-1].run)}/sums")
 
     def card_stats(self, spark: SparkSession) -> DataFrame | None:
         runs = self.committed(spark)
@@ -99,53 +97,6 @@ class IncrementalStore:
         return spark.read.parquet(f"{self.run_dir(runs[-1].run)}/card_stats")
 
 
-def _delta_totals(fresh: DataFrame) -> dict[str, DataFrame]:
-    """Additive totals of a set of battles: per-card sums, pair and counter counts."""
-    events = card_events(fresh)
-    won, lost = F.col("won") == 1, F.col("won") == 0
-    core = events.groupBy("card_id").agg(
-        F.count("*").alias("n"),
-        F.count_if(won).alias("w"),
-        F.sum(F.when(won, F.col("elixir"))).alias("ew_sum"),
-        F.count(F.when(won, F.col("elixir"))).alias("ew_n"),
-        F.sum(F.when(lost, F.col("elixir"))).alias("el_sum"),
-        F.count(F.when(lost, F.col("elixir"))).alias("el_n"),
-    )
-    pairs = R.pair_counts(deck_card_pairs(complete_winning_decks(fresh)))
-    counters = R.counter_counts(opposing_card_pairs(fresh))
-    return {"core": core, "pairs": pairs, "counters": counters}
-
-
-KEYS = {"core": ["card_id"], "pairs": ["card_id", "partner_id"], "counters": ["card_id", "counter_id"]}
-
-
-def _add(previous: DataFrame | None, delta: DataFrame, keys: list[str]) -> DataFrame:
-    if previous is None:
-        return delta
-    values = [c for c in delta.columns if c not in keys]
-    both = previous.select(*delta.columns).unionByName(delta)
-    return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
-
-
-def _stats_from_totals(core: DataFrame, pairs: DataFrame, counters: DataFrame) -> DataFrame:
-    base = core.select(
-        "card_id",
-        F.col("n").cast("long").alias("total_appearances"),
-        F.col("w").cast("long").alias("wins"),
-        (F.col("n") - F.col("w")).cast("long").alias("losses"),
-        (F.col("w") / F.col("n")).alias("win_rate"),
-        (F.col("ew_sum") / F.nullif(F.col("ew_n"), F.lit(0))).alias("avg_elixir_win"),
-        (F.col("el_sum") / F.nullif(F.col("el_n"), F.lit(0))).alias("avg_elixir_loss"),
-        ((F.coalesce(F.col("ew_sum"), F.lit(0.0)) + F.coalesce(F.col("el_sum"), F.lit(0.0)))
-         / F.nullif(F.col("ew_n") + F.col("el_n"), F.lit(0))).alias("avg_elixir"),
-    )
-    syn = R.top_k(pairs.select("card_id", "partner_id", F.col("cnt").cast("long").alias("cnt")),
-                  "partner_id", R.TOP_RELATIONS)
-    ctr = R.top_k(counters.select("card_id", "counter_id", F.col("cnt").cast("long").alias("cnt")),
-                  "counter_id", R.TOP_RELATIONS)
-    return S.assemble_card_stats(base, syn, ctr)
-
-
 def run_window(spark: SparkSession, log: DataFrame, store: IncrementalStore, low=None, high=None,
                with_stats: bool = True) -> int:
     """Merge the battle-log rows with low <= ingested_at < high; returns the committed run id.
@@ -163,34 +114,47 @@ def run_window(spark: SparkSession, log: DataFrame, store: IncrementalStore, low
     if high is not None:
         window = window.where(F.col("ingested_at") < F.lit(high))
     target = store.run_dir(run)
-    window.select("ingested_at").agg(F.max("ingested_at").alias("m")).write.mode("overwrite").parquet(
-        f"{target}/window"
-    )
+    seen = window.agg(F.max("ingested_at").alias("m")).first()["m"]
     batch = B.battles_from_log(window).withColumn("battle_date", F.to_date("battle_time"))
     batch.write.mode("overwrite").parquet(f"{target}/window_battles")
-    batch = spark.read.parquet(f"{target}/window_battles")
+    batch = spark.read.schema(STORED_BATTLES).parquet(f"{target}/window_battles")
     dates = [r.battle_date for r in batch.select("battle_date").distinct().collect()]
     stored = store.battles(spark, dates)
     fresh = batch if stored is None else batch.join(
         stored.select("battle_date", "battle_id"), ["battle_date", "battle_id"], "left_anti"
     )
-    fresh.write.mode("overwrite").partitionBy("battle_date").parquet(store.battles_dir(run))
+    write_by_date(fresh, store.battles_dir(run))
     if with_stats:
         fresh_stored = spark.read.schema(STORED_BATTLES).parquet(store.battles_dir(run))
-        for part, delta in _delta_totals(fresh_stored).items():
-            _add(store.totals(spark, part), delta, KEYS[part]).write.mode("overwrite").parquet(
-                f"{target}/totals/{part}"
-            )
-        totals = {p: spark.read.parquet(f"{target}/totals/{p}") for p in KEYS}
-        _stats_from_totals(totals["core"], totals["pairs"], totals["counters"]).write.mode(
-            "overwrite"
-        ).parquet(f"{target}/card_stats")
-    seen = spark.read.parquet(f"{target}/window").first()["m"]
+        delta = S.battle_sums(fresh_stored)
+        previous = store.sums(spark)
+        (delta if previous is None else S.add_sums(previous, delta)).write.mode("overwrite").parquet(
+            f"{target}/sums"
+        )
+        S.stats_from_sums(spark.read.parquet(f"{target}/sums")).write.mode("overwrite").parquet(
+            f"{target}/card_stats"
+        )
     watermark = seen if seen is not None else (runs[-1].watermark if runs else None)
     spark.createDataFrame([(run, watermark)], COMMITS).write.mode("append").parquet(store.commits)
     return run
 
 
+def write_by_date(battles: DataFrame, path: str) -> None:
+    """Write battles partitioned by battle date, few files per date.
+
+    Rows are range partitioned on (battle_date, battle_id) first, so each
+    task covers a contiguous run of dates and writes one file per date it
+    holds instead of every task writing a file into every date.
+    """
+    parts = int(battles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (
+        battles.repartitionByRange(parts, "battle_date", "battle_id")
+        .write.mode("overwrite")
+        .partitionBy("battle_date")
+        .parquet(path)
+    )
+
+
 def ingest_midpoint(log: DataFrame):
     """The midpoint of the ingested_at span of a battle log."""
     span = log.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")).first()

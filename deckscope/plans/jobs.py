@@ -46,6 +46,10 @@ class Warehouse:
 def ingest_battles(log: DataFrame, wh: Warehouse) -> DataFrame:
     """Write the typed battles table, one row per battle id, partitioned by battle date."""
     battles = B.battles_from_log(log).withColumn("battle_date", F.to_date("battle_time"))
+    # Range partitioning on (date, id) gives each task a contiguous run of
+    # dates, so the partitioned write makes few files per date.
+    parts = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    battles = battles.repartitionByRange(parts, "battle_date", "battle_id")
     stored = save_table(battles, wh.battles, wh.path(wh.battles), fmt="parquet", partition_by=["battle_date"])
     return stored.select(*B.BATTLE_COLUMNS)
 
@@ -98,7 +102,8 @@ def deck_recommend_pipeline(spark: SparkSession, wh: Warehouse, old_cells: DataF
     new_cells = V.deck_cells(stored)
     cells = new_cells if overwrite else V.upsert_cells(old_cells, new_cells)
     publish_cells(cells, snapshot)
-    return stored
+    # File splits are packed by size on read, so the stored order is restated.
+    return stored.orderBy("card_id")
 
 
 def nightly_cells(old_cells: DataFrame, stats: DataFrame, recommendations: DataFrame) -> DataFrame:

@@ -28,11 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deckscope.operators import matches as M
-from deckscope.operators import relations as R
 from deckscope.operators import serving as V
 from deckscope.operators import stats as S
-from deckscope.operators.decks import complete_winning_decks, deck_card_pairs, opposing_card_pairs
-from deckscope.operators.events import card_events
 from deckscope.streaming.match_stream import run_batches
 
 SNAPSHOT_PARTS = ["card_totals", "relations", "card_stats", "cells"]
@@ -50,7 +47,7 @@ class LiveStatsPaths:
 
     @property
     def baseline(self) -> str:
-        return f"{self.root}/baseline"
+        return f"{self.root}/baseline_sums"
 
     @property
     def checkpoint(self) -> str:
@@ -65,41 +62,34 @@ class LiveStatsPaths:
 
 
 def write_baseline(battles: DataFrame, paths: LiveStatsPaths) -> None:
-    """Store the batch totals the stream adds to: core stats, pair and counter counts."""
-    S.card_core_stats(card_events(battles)).write.mode("overwrite").parquet(f"{paths.baseline}/core")
-    R.pair_counts(deck_card_pairs(complete_winning_decks(battles))).write.mode("overwrite").parquet(
-        f"{paths.baseline}/pairs"
-    )
-    R.counter_counts(opposing_card_pairs(battles)).write.mode("overwrite").parquet(
-        f"{paths.baseline}/counters"
-    )
+    """Store the batch totals the stream adds to, computed in one pass over the battles."""
+    S.battle_sums(battles).write.mode("overwrite").parquet(paths.baseline)
 
 
 def contributions(accepted_events: DataFrame) -> DataFrame:
-    """(kind, card_id, other_id, appearances, wins) rows of accepted events."""
+    """(kind, card_id, other_id, n, w) rows of accepted events, weighted by their tallies."""
     battles = M.weighted_battles(accepted_events)
     null_id = F.lit(None).cast("int")
+    zero = F.lit(0).cast("long")
     winners = battles.select(F.explode("winner_cards").alias("card_id"), "weight").select(
         F.lit("card").alias("kind"), "card_id", null_id.alias("other_id"),
-        F.col("weight").alias("appearances"), F.col("weight").alias("wins"),
+        F.col("weight").alias("n"), F.col("weight").alias("w"),
     )
     losers = battles.select(F.explode("loser_cards").alias("card_id"), "weight").select(
-        F.lit("card").alias("kind"), "card_id", null_id.alias("other_id"),
-        F.col("weight").alias("appearances"), F.lit(0).cast("long").alias("wins"),
+        F.lit("card").alias("kind"), "card_id", null_id.alias("other_id"), F.col("weight").alias("n"),
+        zero.alias("w"),
     )
     synergy = (
         battles.select("winner_cards", "weight", F.explode("winner_cards").alias("card_id"))
         .select("card_id", "weight", F.explode("winner_cards").alias("other_id"))
         .where(F.col("card_id") != F.col("other_id"))
-        .select(F.lit("synergy").alias("kind"), "card_id", "other_id",
-                F.col("weight").alias("appearances"), F.lit(0).cast("long").alias("wins"))
+        .select(F.lit("synergy").alias("kind"), "card_id", "other_id", F.col("weight").alias("n"), zero.alias("w"))
     )
     counter = (
         battles.select("winner_cards", "weight", F.explode("loser_cards").alias("card_id"))
         .select("card_id", "weight", F.explode("winner_cards").alias("other_id"))
         .where(F.col("card_id") != F.col("other_id"))
-        .select(F.lit("counter").alias("kind"), "card_id", "other_id",
-                F.col("weight").alias("appearances"), F.lit(0).cast("long").alias("wins"))
+        .select(F.lit("counter").alias("kind"), "card_id", "other_id", F.col("weight").alias("n"), zero.alias("w"))
     )
     return winners.unionByName(losers).unionByName(synergy).unionByName(counter)
 
@@ -107,53 +97,26 @@ def contributions(accepted_events: DataFrame) -> DataFrame:
 def running_totals(accepted_events: DataFrame) -> DataFrame:
     """The stateful aggregation: stream totals per (kind, card_id, other_id)."""
     return contributions(accepted_events).groupBy("kind", "card_id", "other_id").agg(
-        F.sum("appearances").alias("appearances"), F.sum("wins").alias("wins")
+        F.sum("n").alias("n"), F.sum("w").alias("w")
     )
 
 
 def combine(spark: SparkSession, totals: DataFrame, paths: LiveStatsPaths) -> dict[str, DataFrame]:
-    """Baseline plus stream totals, as the four snapshot tables."""
-    base_core = spark.read.parquet(f"{paths.baseline}/core")
-    base_pairs = spark.read.parquet(f"{paths.baseline}/pairs")
-    base_counters = spark.read.parquet(f"{paths.baseline}/counters")
-
-    cards = totals.where(F.col("kind") == "card").select(
-        "card_id", F.col("appearances").alias("_s_app"), F.col("wins").alias("_s_win")
-    )
-    merged = base_core.join(cards, "card_id", "full_outer")
-    total = F.coalesce(F.col("total_appearances"), F.lit(0)) + F.coalesce(F.col("_s_app"), F.lit(0))
-    wins = F.coalesce(F.col("wins"), F.lit(0)) + F.coalesce(F.col("_s_win"), F.lit(0))
-    core = merged.select(
-        "card_id",
-        total.cast("long").alias("total_appearances"),
-        wins.cast("long").alias("wins"),
-        "avg_elixir_win",
-        "avg_elixir_loss",
-        "avg_elixir",
-    ).withColumn("losses", F.col("total_appearances") - F.col("wins")).withColumn(
-        "win_rate", F.col("wins") / F.col("total_appearances")
-    )
-
-    def summed(kind: str, base: DataFrame, other: str) -> DataFrame:
-        streamed = totals.where(F.col("kind") == kind).select(
-            "card_id", F.col("other_id").alias(other), F.col("appearances").alias("cnt")
-        )
-        both = base.select("card_id", other, "cnt").unionByName(streamed)
-        return both.groupBy("card_id", other).agg(F.sum("cnt").cast("long").alias("cnt"))
-
-    syn_top = R.top_k(summed("synergy", base_pairs, "partner_id"), "partner_id", R.TOP_RELATIONS)
-    ctr_top = R.top_k(summed("counter", base_counters, "counter_id"), "counter_id", R.TOP_RELATIONS)
-    card_stats = S.assemble_card_stats(core, syn_top, ctr_top)
-    relations = syn_top.select(
-        "card_id", F.lit("synergy").alias("kind"), "rank", F.col("partner_id").alias("other_id"), "cnt"
-    ).unionByName(
-        ctr_top.select(
-            "card_id", F.lit("counter").alias("kind"), "rank", F.col("counter_id").alias("other_id"), "cnt"
-        )
+    """Baseline plus stream totals, as the four snapshot tables.
+
+    Streamed events carry no elixir, so the elixir sums and counts, and with
+    them the elixir averages, are the baseline's.
+    """
+    streamed = totals.select(
+        "kind", "card_id", "other_id", F.col("n").cast("long").alias("n"), F.col("w").cast("long").alias("w"),
+        F.lit(None).cast("double").alias("sw"), F.lit(0).cast("long").alias("cw"),
+        F.lit(None).cast("double").alias("sl"), F.lit(0).cast("long").alias("cl"),
     )
+    sums = S.add_sums(spark.read.parquet(paths.baseline), streamed)
+    card_stats = S.stats_from_sums(sums)
     return {
-        "card_totals": core.select("card_id", "total_appearances", "wins", "losses", "win_rate"),
-        "relations": relations,
+        "card_totals": S.card_totals(sums),
+        "relations": S.ranked_relations(sums),
         "card_stats": card_stats,
         "cells": V.stats_cells(card_stats),
     }
@@ -201,6 +164,6 @@ def latest_snapshot(spark: SparkSession, paths: LiveStatsPaths, part: str) -> Da
     done = _committed(spark, paths)
     newest = done.agg(F.max("batch_id").alias("b")).first()["b"] if done is not None else None
     if newest is None:
-        empty = spark.createDataFrame([], "kind string, card_id int, other_id int, appearances long, wins long")
+        empty = spark.createDataFrame([], "kind string, card_id int, other_id int, n long, w long")
         return combine(spark, empty, paths)[part]
     return spark.read.parquet(f"{paths.snapshot(newest)}/{part}")
