@@ -67,7 +67,8 @@ def assemble_card_stats(core: DataFrame, synergies_top: DataFrame, counters_top:
     return core.join(syn, "card_id", "left").join(ctr, "card_id", "left").select(*CARD_STATS_COLUMNS)
 
 
-def card_contributions(battles: DataFrame, deck_size: int = DECK_SIZE) -> DataFrame:
+def card_contributions(battles: DataFrame, deck_size: int = DECK_SIZE,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
     """Everything a battle adds to the statistics, as rows of one shape.
 
     kind 'card': one row per non-null slot (won, elixir); kind 'synergy': one
@@ -82,6 +83,8 @@ def card_contributions(battles: DataFrame, deck_size: int = DECK_SIZE) -> DataFr
     * i < 2n: card event of slot i mod n on the winning (i < n) or losing side,
     * 2n <= i < 2n + n^2: winning-deck pair (i - 2n) div n, (i - 2n) mod n,
     * 2n + n^2 <= i < 2n + 2n^2: losing card and winning card in the same way.
+
+    Columns named in ``keep`` (such as a weight) are carried to every row.
     """
     n = deck_size
     events_end, synergy_end, counter_end = 2 * n, 2 * n + n * n, 2 * n + 2 * n * n
@@ -95,7 +98,7 @@ def card_contributions(battles: DataFrame, deck_size: int = DECK_SIZE) -> DataFr
         .otherwise(F.lit(events_end))
     )
     indexes = F.lit(list(range(counter_end)))
-    sets = battles.select("winner_cards", "winner_elixir", "loser_cards", "loser_elixir",
+    sets = battles.select(*keep, "winner_cards", "winner_elixir", "loser_cards", "loser_elixir",
                           winner.alias("_w"), loser.alias("_l"))
     exploded = sets.select("*", F.explode(F.slice(indexes, 1, limit)).alias("_i"))
     i = F.col("_i")
@@ -118,7 +121,7 @@ def card_contributions(battles: DataFrame, deck_size: int = DECK_SIZE) -> DataFr
     )
     won = F.when(is_event, F.when(on_winner, F.lit(1)).otherwise(F.lit(0)))
     elixir = F.when(is_event, F.when(on_winner, F.col("winner_elixir")).otherwise(F.col("loser_elixir")))
-    rows = exploded.select(kind.alias("kind"), card.alias("card_id"), other.alias("other_id"),
+    rows = exploded.select(*keep, kind.alias("kind"), card.alias("card_id"), other.alias("other_id"),
                            won.alias("won"), elixir.alias("elixir"))
     return rows.where(F.col("card_id").isNotNull() & ~F.col("card_id").eqNullSafe(F.col("other_id")))
 

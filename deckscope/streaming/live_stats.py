@@ -67,42 +67,28 @@ def write_baseline(battles: DataFrame, paths: LiveStatsPaths) -> None:
 
 
 def contributions(accepted_events: DataFrame) -> DataFrame:
-    """(kind, card_id, other_id, n, w) rows of accepted events, weighted by their tallies."""
-    battles = M.weighted_battles(accepted_events)
-    null_id = F.lit(None).cast("int")
-    zero = F.lit(0).cast("long")
-    winners = battles.select(F.explode("winner_cards").alias("card_id"), "weight").select(
-        F.lit("card").alias("kind"), "card_id", null_id.alias("other_id"),
-        F.col("weight").alias("n"), F.col("weight").alias("w"),
-    )
-    losers = battles.select(F.explode("loser_cards").alias("card_id"), "weight").select(
-        F.lit("card").alias("kind"), "card_id", null_id.alias("other_id"), F.col("weight").alias("n"),
-        zero.alias("w"),
-    )
-    synergy = (
-        battles.select("winner_cards", "weight", F.explode("winner_cards").alias("card_id"))
-        .select("card_id", "weight", F.explode("winner_cards").alias("other_id"))
-        .where(F.col("card_id") != F.col("other_id"))
-        .select(F.lit("synergy").alias("kind"), "card_id", "other_id", F.col("weight").alias("n"), zero.alias("w"))
-    )
-    counter = (
-        battles.select("winner_cards", "weight", F.explode("loser_cards").alias("card_id"))
-        .select("card_id", "weight", F.explode("winner_cards").alias("other_id"))
-        .where(F.col("card_id") != F.col("other_id"))
-        .select(F.lit("counter").alias("kind"), "card_id", "other_id", F.col("weight").alias("n"), zero.alias("w"))
+    """(kind, card_id, other_id, won, weight) rows of accepted events.
+
+    Each event becomes weighted battles, and each weighted battle yields the
+    same rows a recorded battle does, produced by the same single generator,
+    carrying the battle's weight.
+    """
+    battles = M.weighted_battles(accepted_events).select(
+        "winner_cards", "loser_cards", "weight",
+        F.lit(None).cast("double").alias("winner_elixir"), F.lit(None).cast("double").alias("loser_elixir"),
     )
-    return winners.unionByName(losers).unionByName(synergy).unionByName(counter)
+    return S.card_contributions(battles, keep=("weight",)).select("kind", "card_id", "other_id", "won", "weight")
 
 
 def running_totals(accepted_events: DataFrame) -> DataFrame:
     """The stateful aggregation: stream totals per (kind, card_id, other_id)."""
     return contributions(accepted_events).groupBy("kind", "card_id", "other_id").agg(
-        F.sum("n").alias("n"), F.sum("w").alias("w")
+        F.sum("weight").alias("n"), F.sum(F.when(F.col("won") == 1, F.col("weight")).otherwise(0)).alias("w")
     )
 
 
-def combine(spark: SparkSession, totals: DataFrame, paths: LiveStatsPaths) -> dict[str, DataFrame]:
-    """Baseline plus stream totals, as the four snapshot tables.
+def combined_sums(spark: SparkSession, totals: DataFrame, paths: LiveStatsPaths) -> DataFrame:
+    """Baseline plus stream totals.
 
     Streamed events carry no elixir, so the elixir sums and counts, and with
     them the elixir averages, are the baseline's.
@@ -112,7 +98,11 @@ def combine(spark: SparkSession, totals: DataFrame, paths: LiveStatsPaths) -> di
         F.lit(None).cast("double").alias("sw"), F.lit(0).cast("long").alias("cw"),
         F.lit(None).cast("double").alias("sl"), F.lit(0).cast("long").alias("cl"),
     )
-    sums = S.add_sums(spark.read.parquet(paths.baseline), streamed)
+    return S.add_sums(spark.read.parquet(paths.baseline), streamed)
+
+
+def snapshot_tables(sums: DataFrame) -> dict[str, DataFrame]:
+    """The published tables derived from combined totals."""
     card_stats = S.stats_from_sums(sums)
     return {
         "card_totals": S.card_totals(sums),
@@ -122,6 +112,18 @@ def combine(spark: SparkSession, totals: DataFrame, paths: LiveStatsPaths) -> di
     }
 
 
+def write_snapshot(spark: SparkSession, totals: DataFrame, paths: LiveStatsPaths, target: str) -> None:
+    """Write the combined totals once, then every published table from them."""
+    combined_sums(spark, totals, paths).write.mode("overwrite").parquet(f"{target}/sums")
+    tables = snapshot_tables(spark.read.parquet(f"{target}/sums"))
+    tables["card_stats"].write.mode("overwrite").parquet(f"{target}/card_stats")
+    tables["card_totals"].write.mode("overwrite").parquet(f"{target}/card_totals")
+    tables["relations"].write.mode("overwrite").parquet(f"{target}/relations")
+    V.stats_cells(spark.read.parquet(f"{target}/card_stats")).write.mode("overwrite").parquet(
+        f"{target}/cells"
+    )
+
+
 def _committed(spark: SparkSession, paths: LiveStatsPaths) -> DataFrame | None:
     try:
         return spark.read.schema(COMMITS_SCHEMA).parquet(paths.commits)
@@ -139,16 +141,11 @@ def publish_snapshots(paths: LiveStatsPaths):
         done = _committed(spark, paths)
         if done is not None and done.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
             return
-        batch.persist()
-        try:
-            target = paths.snapshot(batch_id)
-            for name, df in combine(spark, batch, paths).items():
-                df.write.mode("overwrite").parquet(f"{target}/{name}")
-            spark.createDataFrame([(int(batch_id), target)], COMMITS_SCHEMA).write.mode("append").parquet(
-                paths.commits
-            )
-        finally:
-            batch.unpersist()
+        target = paths.snapshot(batch_id)
+        write_snapshot(spark, batch, paths, target)
+        spark.createDataFrame([(int(batch_id), target)], COMMITS_SCHEMA).write.mode("append").parquet(
+            paths.commits
+        )
 
     return handle
 
@@ -165,5 +162,5 @@ def latest_snapshot(spark: SparkSession, paths: LiveStatsPaths, part: str) -> Da
     newest = done.agg(F.max("batch_id").alias("b")).first()["b"] if done is not None else None
     if newest is None:
         empty = spark.createDataFrame([], "kind string, card_id int, other_id int, n long, w long")
-        return combine(spark, empty, paths)[part]
+        return snapshot_tables(combined_sums(spark, empty, paths))[part]
     return spark.read.parquet(f"{paths.snapshot(newest)}/{part}")
