@@ -95,6 +95,22 @@ battles AS (
 
 BATTLES_SQL = "WITH " + BATTLES_CTE + " SELECT * FROM battles"
 
+SUBSET_FILTER_SQL = "CAST(((battle_id % 1000003) * 48271) % 1000003 AS DOUBLE) < (1.0 / 30) * 1000003"
+
+# The battles CTE restricted to the deterministic subset.
+SUBSET_BATTLES_CTE = BATTLES_CTE.replace(
+    "FROM battle_log GROUP BY battle_id", "FROM battle_log WHERE " + SUBSET_FILTER_SQL + " GROUP BY battle_id"
+)
+
+RAW_BATTLES_SQL = """
+SELECT battle_id, battle_time,
+       [winner_card1, winner_card2, winner_card3, winner_card4,
+        winner_card5, winner_card6, winner_card7, winner_card8] AS winner_cards, winner_elixir,
+       [loser_card1, loser_card2, loser_card3, loser_card4,
+        loser_card5, loser_card6, loser_card7, loser_card8] AS loser_cards, loser_elixir
+FROM battle_log
+"""
+
 BATTLE_SUBSET_SQL = (
     "WITH " + BATTLES_CTE + " SELECT * FROM battles"
     " WHERE CAST(((battle_id % 1000003) * 48271) % 1000003 AS DOUBLE) < (1.0 / 30) * 1000003"

@@ -200,3 +200,47 @@ def weighted_battles(accepted_events: DataFrame, key: str = "msg_offset") -> Dat
         ),
     )
     return accepted_events.select(key, F.inline(sides)).where(F.col("weight") > 0)
+
+
+# DuckDB statements of the same rules, used by the tests as an independent check.
+_INT = ("CASE WHEN regexp_matches(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '^[+-]?[0-9]+$') "
+        "THEN TRY_CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS INTEGER) END")
+
+MATCH_EVENTS_CTE = (
+    "events AS (SELECT submission_id, epoch_us(submitted_at) // 1000 AS timestamp, "
+    + _INT.format(c="matches") + " AS matches, " + _INT.format(c="wins") + " AS wins, ["
+    + ", ".join(_INT.format(c=f"player{i}") for i in range(1, 9)) + "] AS player_cards, ["
+    + ", ".join(_INT.format(c=f"opp{i}") for i in range(1, 9)) + "] AS opponent_cards "
+    "FROM match_submissions)"
+)
+
+VALIDATED_CTE = MATCH_EVENTS_CTE + """,
+ids AS (SELECT list(DISTINCT card_id) AS ids FROM card_catalog WHERE card_id IS NOT NULL),
+validated AS (
+  SELECT e.*, CASE
+    WHEN matches IS NULL OR wins IS NULL THEN 'invalid_count'
+    WHEN matches < 0 OR wins < 0 THEN 'negative_count'
+    WHEN matches = 0 THEN 'zero_matches'
+    WHEN wins > matches THEN 'wins_exceed_matches'
+    WHEN len(list_filter(player_cards, lambda x: x IS NULL OR x = 0)) > 0
+      OR len(list_filter(opponent_cards, lambda x: x IS NULL OR x = 0)) > 0 THEN 'missing_slot'
+    WHEN len(list_distinct(player_cards)) <> 8 THEN 'duplicate_player_card'
+    WHEN len(list_distinct(opponent_cards)) <> 8 THEN 'duplicate_opponent_card'
+    WHEN NOT list_has_all(ids.ids, list_concat(player_cards, opponent_cards)) THEN 'unknown_card'
+  END AS reject_reason
+  FROM events e, ids
+)"""
+
+MATCH_EVENT_BUILD_SQL = "WITH " + MATCH_EVENTS_CTE + " SELECT * FROM events"
+MATCH_VALIDATE_SQL = (
+    "WITH " + VALIDATED_CTE
+    + " SELECT submission_id, matches, wins, player_cards, opponent_cards, reject_reason FROM validated"
+)
+MATCH_SUBMIT_JOB_SQL = "WITH " + VALIDATED_CTE + " SELECT * FROM validated"
+SUBMISSION_REJECT_REPORT_SQL = (
+    "WITH " + VALIDATED_CTE + """
+SELECT reason, count(*) AS submissions,
+       CASE WHEN reason <> 'invalid_count' THEN CAST(sum(matches) AS BIGINT) END AS sum_matches,
+       CASE WHEN reason <> 'invalid_count' THEN CAST(sum(wins) AS BIGINT) END AS sum_wins
+FROM (SELECT coalesce(reject_reason, 'accepted') AS reason, matches, wins FROM validated) GROUP BY reason"""
+)

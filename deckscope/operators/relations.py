@@ -100,3 +100,12 @@ RECOMMENDED_DECKS_SQL = (
     " FROM partner_rank WHERE rank <= 8 GROUP BY card_id"
 )
 RECOMMENDATIONS_SORTED_SQL = RECOMMENDED_DECKS_SQL + " ORDER BY card_id"
+
+
+def recommendations_sql(battles_cte: str = BATTLES_CTE) -> str:
+    """DuckDB statement of the sorted recommendations over the battles of ``battles_cte``."""
+    return (
+        "WITH " + battles_cte + ", " + DECKS_CTE + ", " + RELATIONS_CTE
+        + " SELECT card_id, list(partner_id ORDER BY rank) AS recommended"
+        " FROM partner_rank WHERE rank <= 8 GROUP BY card_id ORDER BY card_id"
+    )

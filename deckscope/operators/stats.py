@@ -259,9 +259,11 @@ AVG_ELIXIR_WIN_SQL = _CORE + " SELECT card_id, avg_elixir_win FROM core"
 AVG_ELIXIR_LOSS_SQL = _CORE + " SELECT card_id, avg_elixir_loss FROM core"
 AVG_ELIXIR_OVERALL_SQL = _CORE + " SELECT card_id, avg_elixir FROM core"
 
-CARD_STATS_SQL = (
-    "WITH " + BATTLES_CTE + ", " + EVENTS_CTE + ", " + CORE_CTE + ", " + DECKS_CTE + ", "
-    + RELATIONS_CTE + """
+def card_stats_sql(battles_cte: str = BATTLES_CTE) -> str:
+    """DuckDB statement of the statistics table over the battles of ``battles_cte``."""
+    return (
+        "WITH " + battles_cte + ", " + EVENTS_CTE + ", " + CORE_CTE + ", " + DECKS_CTE + ", "
+        + RELATIONS_CTE + """
 SELECT c.card_id, c.total_appearances, c.wins, c.losses,
        CAST(c.wins AS DOUBLE) / c.total_appearances AS win_rate,
        c.avg_elixir_win, c.avg_elixir_loss, c.avg_elixir,
@@ -273,4 +275,7 @@ SELECT c.card_id, c.total_appearances, c.wins, c.losses,
        (SELECT max(counter_id) FROM counter_rank r WHERE r.card_id = c.card_id AND r.rank = 3) AS top_counter_3
 FROM core c
 """
-)
+    )
+
+
+CARD_STATS_SQL = card_stats_sql()
