@@ -146,3 +146,18 @@ def test_live_stats_keep_baseline_elixir(spark, sf001):
     for cid, r in base.items():
         assert live[cid].avg_elixir == r.avg_elixir
         assert live[cid].total_appearances >= r.total_appearances
+
+
+def test_stream_and_batch_publishers_write_the_same_text(spark, sf001):
+    from deckscope.plans.match_queries import publish_messages
+    d = DataDir(spark, sf001)
+    out = new_run_dir(spark, "publish")
+    events = MS.parsed_events(d.match_messages())
+    publish_messages(events.select(M.event_json(events).alias("value")), "text", f"{out}/batch")
+    stream = MS.parsed_events(read_messages(spark, MessageSource("parquet", sf001, {"pathGlobFilter": "match_messages.parquet"}), None))
+    MS.publish_stream(stream, "text", f"{out}/ck", f"{out}/stream", trigger=MS.RUN_ONCE).awaitTermination()
+    batch_lines = sorted(r.value for r in spark.read.text(f"{out}/batch").collect())
+    stream_lines = sorted(r.value for r in spark.read.text(f"{out}/stream").collect())
+    assert batch_lines == stream_lines and len(batch_lines) > 0
+    back = M.parse_messages(spark.read.text(f"{out}/stream").withColumn("msg_offset", F.lit(0).cast("long")))
+    assert back.count() == len(stream_lines)
