@@ -70,9 +70,9 @@ class IncrementalStore:
         runs = self.committed(spark)
         return runs[-1].watermark if runs else None
 
-    def battles(self, spark: SparkSession, dates: list | None = None) -> DataFrame | None:
+    def battles(self, spark: SparkSession, dates: list | None = None, runs: list | None = None) -> DataFrame | None:
         """Stored battles of all committed runs, optionally of some battle dates only."""
-        runs = self.committed(spark)
+        runs = self.committed(spark) if runs is None else runs
         if not runs:
             return None
         paths = [self.battles_dir(r.run) for r in runs]
@@ -83,9 +83,9 @@ class IncrementalStore:
             stored = stored.where(F.col("battle_date").isin(dates))
         return stored
 
-    def sums(self, spark: SparkSession) -> DataFrame | None:
+    def sums(self, spark: SparkSession, runs: list | None = None) -> DataFrame | None:
         """Running totals after the last committed run."""
-        runs = self.committed(spark)
+        runs = self.committed(spark) if runs is None else runs
         if not runs:
             return None
         return spark.read.parquet(f"{self.run_dir(runs[-1].run)}/sums")
@@ -119,7 +119,7 @@ def run_window(spark: SparkSession, log: DataFrame, store: IncrementalStore, low
     batch.write.mode("overwrite").parquet(f"{target}/window_battles")
     batch = spark.read.schema(STORED_BATTLES).parquet(f"{target}/window_battles")
     dates = [r.battle_date for r in batch.select("battle_date").distinct().collect()]
-    stored = store.battles(spark, dates)
+    stored = store.battles(spark, dates, runs)
     fresh = batch if stored is None else batch.join(
         stored.select("battle_date", "battle_id"), ["battle_date", "battle_id"], "left_anti"
     )
@@ -127,7 +127,7 @@ def run_window(spark: SparkSession, log: DataFrame, store: IncrementalStore, low
     if with_stats:
         fresh_stored = spark.read.schema(STORED_BATTLES).parquet(store.battles_dir(run))
         delta = S.battle_sums(fresh_stored)
-        previous = store.sums(spark)
+        previous = store.sums(spark, runs)
         (delta if previous is None else S.add_sums(previous, delta)).write.mode("overwrite").parquet(
             f"{target}/sums"
         )
