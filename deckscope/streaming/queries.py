@@ -43,6 +43,17 @@ def _run_twice(start) -> None:
         q.awaitTermination()
 
 
+def _live_then_restart(start) -> None:
+    """Run on the live 2-second trigger until the input is processed, stop, then
+    restart run-once on the same checkpoint, which must find nothing left to do."""
+    q = start(MS.LIVE_INTERVAL)
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    start(MS.RUN_ONCE).awaitTermination()
+
+
 def match_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages of the 'match-results' topic, offset and raw value."""
     out = new_run_dir(spark, "stream-source")
@@ -60,8 +71,12 @@ def match_stream_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_stream_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parsed stream appended to a sink folder, stopped and restarted on its checkpoint."""
-    return match_stream_parse(spark, data_dir)
+    """The parsed stream appended to a sink folder in 2-second micro-batches, stopped and
+    restarted on its checkpoint; the folder's final content."""
+    out = new_run_dir(spark, "stream-run")
+    stream = MS.parsed_events(read_messages(spark, table_source(data_dir), None))
+    _live_then_restart(lambda trigger: MS.sink_to_files(stream, f"{out}/sink", f"{out}/checkpoint", trigger))
+    return spark.read.parquet(f"{out}/sink")
 
 
 def match_stream_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +109,8 @@ def match_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "stream-job")
     events = MS.validated_events(read_messages(spark, table_source(data_dir), LIVE_TOPIC),
                                  M.catalog_id_set(d.card_catalog()))
-    _run_twice(lambda: MS.run_batches(events, MS.split_to_folders(out), f"{out}/checkpoint", MS.RUN_ONCE))
+    _live_then_restart(lambda trigger: MS.run_batches(events, MS.split_to_folders(out), f"{out}/checkpoint",
+                                                      trigger))
     return MS.read_batches(spark, f"{out}/lines", LINES_SCHEMA).select("msg_offset", "line")
 
 
