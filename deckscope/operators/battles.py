@@ -31,7 +31,7 @@ SUBSET_MULTIPLIER = 48271
 DEFAULT_SUBSET_FRACTION = 1 / 30
 
 
-def pack_decks(rows: DataFrame) -> DataFrame:
+def pack_decks(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Pack the 16 card slot columns into two arrays in slot order."""
     return rows.select(
         "battle_id",
@@ -40,20 +40,22 @@ def pack_decks(rows: DataFrame) -> DataFrame:
         "winner_elixir",
         F.array(*LOSER_SLOTS).alias("loser_cards"),
         "loser_elixir",
+        *extra,
     )
 
 
-def battles_from_log(log: DataFrame) -> DataFrame:
+def battles_from_log(log: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct battle_id, decks as arrays with null slots kept.
 
-    Copies of a battle describe the same battle, but a copy may miss a value
-    that another copy holds. Copies are therefore merged field by field,
+    Columns named in ``extra`` (such as game_mode) are carried along. Copies
+    of a battle describe the same battle, but a copy may miss a value that
+    another copy holds. Copies are therefore merged field by field,
     keeping the non-null value, which is also independent of which copy a
     task happens to see first.
     """
-    fields = ["battle_time", *WINNER_SLOTS, "winner_elixir", *LOSER_SLOTS, "loser_elixir"]
+    fields = ["battle_time", *WINNER_SLOTS, "winner_elixir", *LOSER_SLOTS, "loser_elixir", *extra]
     merged = log.groupBy("battle_id").agg(*[F.max(c).alias(c) for c in fields])
-    return pack_decks(merged)
+    return pack_decks(merged, extra)
 
 
 def subset_predicate(battle_id: Column, fraction: float) -> Column:

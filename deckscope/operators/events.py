@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from deckscope.operators.battles import BATTLES_CTE
 
 
-def card_events(battles: DataFrame) -> DataFrame:
+def card_events(battles: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Expand battles into (battle_id, card_id, won, slot, elixir).
 
     A battle gives one row per non-null slot of both decks, won 1 on the
     winning side. Both generators are narrow, so the expansion runs inside
-    the scan's stage with no shuffle.
+    the scan's stage with no shuffle. Columns named in ``keep`` are carried.
     """
     sides = F.array(
         F.struct(F.lit(1).alias("won"), F.col("winner_cards").alias("cards"),
@@ -21,13 +21,14 @@ def card_events(battles: DataFrame) -> DataFrame:
         F.struct(F.lit(0).alias("won"), F.col("loser_cards").alias("cards"),
                  F.col("loser_elixir").alias("elixir")),
     )
-    per_side = battles.select("battle_id", F.inline(sides))
+    per_side = battles.select("battle_id", *keep, F.inline(sides))
     return (
-        per_side.select("battle_id", "won", "elixir",
+        per_side.select("battle_id", *keep, "won", "elixir",
                         F.posexplode("cards").alias("pos", "card_id"))
         .where(F.col("card_id").isNotNull())
         .select(
             "battle_id",
+            *keep,
             "card_id",
             F.col("won").cast("int").alias("won"),
             (F.col("pos") + 1).cast("int").alias("slot"),

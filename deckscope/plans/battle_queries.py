@@ -13,6 +13,7 @@ from deckscope.operators import decks as D
 from deckscope.operators import events as E
 from deckscope.operators import relations as R
 from deckscope.operators import stats as S
+from deckscope.operators import trends as T
 from deckscope.sources.inputs import DataDir
 
 
@@ -139,3 +140,14 @@ def avg_elixir_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_stats_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Core statistics plus top 3 synergies and counters, one row per card."""
     return S.card_stats(_battles(spark, data_dir))
+
+
+def card_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's appearances, wins and win rate per battle date (UTC in a UTC session)."""
+    return T.card_daily_trend(_battles(spark, data_dir))
+
+
+def mode_card_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's appearances, wins and win rate per game mode."""
+    battles = B.battles_from_log(DataDir(spark, data_dir).battle_log(), extra=("game_mode",))
+    return T.mode_card_stats(battles)

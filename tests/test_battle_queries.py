@@ -5,6 +5,7 @@ from deckscope.operators import decks as D
 from deckscope.operators import events as E
 from deckscope.operators import relations as R
 from deckscope.operators import stats as S
+from deckscope.operators import trends as TR
 from deckscope.plans import battle_queries as Q
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck
@@ -32,6 +33,8 @@ CASES = [
     (Q.avg_elixir_loss, S.AVG_ELIXIR_LOSS_SQL),
     (Q.avg_elixir_overall, S.AVG_ELIXIR_OVERALL_SQL),
     (Q.card_stats_assemble, S.CARD_STATS_SQL),
+    (Q.card_daily_trend, TR.CARD_DAILY_TREND_SQL),
+    (Q.mode_card_stats, TR.MODE_CARD_STATS_SQL),
 ]
 
 
