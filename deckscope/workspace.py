@@ -18,18 +18,23 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the cluster's shared folder, setting one only for local sessions."""
-    base = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    """Return the cluster's shared folder, making one only for local sessions.
+
+    The folder comes from ``spark.checkpoint.dir`` or, failing that, from the
+    checkpoint folder already given to the SparkContext. ``spark.checkpoint.dir``
+    cannot be changed on a running session, so a local session without either
+    gets a fresh folder registered through ``setCheckpointDir``.
+    """
+    sc = spark.sparkContext
+    base = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getCheckpointDir()
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_DIR_KEY} is not set; name a shared folder for job state"
             )
         base = tempfile.mkdtemp(prefix="deckscope-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base)
     return base.rstrip("/")
 
 
