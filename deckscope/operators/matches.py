@@ -46,20 +46,57 @@ def build_events(submissions: DataFrame) -> DataFrame:
     )
 
 
-def catalog_id_set(catalog: DataFrame, limit: int = MAX_LITERAL_CATALOG) -> Column:
-    """The catalog's card ids as one literal array for per-row membership tests.
+def small_catalog_ids(catalog: DataFrame, limit: int = MAX_LITERAL_CATALOG) -> Column | None:
+    """The catalog's card ids as one literal array, or None when there are more than ``limit``.
 
-    The catalog is a dimension that does not grow with the data; its size is
-    checked before the ids are gathered, so the literal stays small. Larger
-    catalogs must go through ``unknown_card_flags``.
+    At most ``limit + 1`` ids reach the driver, so the check itself stays
+    small whatever the catalog's size.
     """
     ids = catalog.select("card_id").where(F.col("card_id").isNotNull()).distinct()
     head = ids.limit(limit + 1).collect()
     if len(head) > limit:
-        raise ValueError(f"catalog holds more than {limit} ids; use the join-based check")
-    return F.array(*[F.lit(r.card_id).cast("int") for r in sorted(head)]) if head else F.array().cast(
-        "array<int>"
+        return None
+    if not head:
+        return F.array().cast("array<int>")
+    return F.array(*[F.lit(r.card_id).cast("int") for r in sorted(head)])
+
+
+def catalog_id_set(catalog: DataFrame, limit: int = MAX_LITERAL_CATALOG) -> Column:
+    """The catalog's card ids as one literal array for per-row membership tests.
+
+    The literal is what stream validation needs, being stateless. The catalog
+    is a dimension that does not grow with the data; its size is checked
+    before the ids are gathered. Batch validation of a larger catalog goes
+    through ``validate_against``, which joins instead.
+    """
+    ids = small_catalog_ids(catalog, limit)
+    if ids is None:
+        raise ValueError(f"catalog holds more than {limit} ids; validate in batch with validate_against")
+    return ids
+
+
+def unknown_card_flags(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``events`` plus ``unknown_card``: true when a deck holds an id outside the catalog.
+
+    The join-based membership test for catalogs too large to ship as a
+    literal. Each distinct set of cards is checked once: the sets are
+    deduplicated (map-side first), unnested, anti-joined with the catalog
+    ids, and the sets with a miss are joined back to the events. A set shared
+    by many events is one row on the checked side, so a hot deck adds no
+    work beyond the final join, which AQE splits when one key is skewed.
+    """
+    cards = F.array_sort(F.array_distinct(F.concat("player_cards", "opponent_cards")))
+    keyed = events.withColumn("_cards", cards)
+    ids = catalog.select("card_id").where(F.col("card_id").isNotNull()).distinct()
+    unknown_sets = (
+        keyed.select("_cards").where(F.col("_cards").isNotNull()).distinct()
+        .select("_cards", F.explode("_cards").alias("card_id"))
+        .join(ids, "card_id", "left_anti")
+        .select("_cards").distinct()
+        .withColumn("_miss", F.lit(True))
     )
+    flagged = keyed.join(unknown_sets, "_cards", "left")
+    return flagged.select(*events.columns, F.coalesce(F.col("_miss"), F.lit(False)).alias("unknown_card"))
 
 
 def _has_gap(deck: Column) -> Column:
@@ -72,11 +109,20 @@ def _repeats(deck: Column) -> Column:
     return F.size(F.array_distinct(deck)) != F.size(deck)
 
 
-def reject_reason(events: DataFrame, known_ids: Column) -> Column:
-    """The first validation rule an event breaks, or null when it is accepted."""
+def unknown_by_literal(known_ids: Column) -> Column:
+    """True when either deck holds an id missing from the literal id array."""
+    return F.exists(
+        F.concat(F.col("player_cards"), F.col("opponent_cards")), lambda x: ~F.array_contains(known_ids, x)
+    )
+
+
+def reject_reason(unknown: Column) -> Column:
+    """The first validation rule an event breaks, or null when it is accepted.
+
+    ``unknown`` tells whether a deck holds a card outside the catalog.
+    """
     m, w = F.col("matches"), F.col("wins")
     p, o = F.col("player_cards"), F.col("opponent_cards")
-    unknown = F.exists(F.concat(p, o), lambda x: ~F.array_contains(known_ids, x))
     return (
         F.when(m.isNull() | w.isNull(), F.lit("invalid_count"))
         .when((m < 0) | (w < 0), F.lit("negative_count"))
@@ -91,7 +137,21 @@ def reject_reason(events: DataFrame, known_ids: Column) -> Column:
 
 def validate(events: DataFrame, known_ids: Column) -> DataFrame:
     """Add ``reject_reason``; the expression is stateless, so it serves batch and stream alike."""
-    return events.withColumn("reject_reason", reject_reason(events, known_ids))
+    return events.withColumn("reject_reason", reject_reason(unknown_by_literal(known_ids)))
+
+
+def validate_against(events: DataFrame, catalog: DataFrame, limit: int = MAX_LITERAL_CATALOG) -> DataFrame:
+    """Add ``reject_reason`` to batch events, checking cards against the catalog.
+
+    A catalog of at most ``limit`` ids is shipped to the tasks as a literal;
+    a larger one is checked with ``unknown_card_flags``. Both give the same
+    reasons.
+    """
+    ids = small_catalog_ids(catalog, limit)
+    if ids is not None:
+        return validate(events, ids)
+    flagged = unknown_card_flags(events, catalog)
+    return flagged.select(*events.columns, reject_reason(F.col("unknown_card")).alias("reject_reason"))
 
 
 def accepted(validated: DataFrame) -> DataFrame:

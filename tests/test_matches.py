@@ -176,3 +176,39 @@ def test_weighted_battles(spark):
                                "msg_offset long, matches int, wins int, player_cards array<int>, opponent_cards array<int>")
     got = sorted((r.msg_offset, r.won_by, r.weight) for r in M.weighted_battles(df).collect())
     assert got == [(1, "opponent", 3), (1, "player", 2), (2, "opponent", 3), (3, "player", 3)]
+
+
+def test_validation_rule_order_with_catalog_join(spark):
+    # The same cases with the catalog checked by a join: a limit of 2 ids
+    # forces the join path, which must give the same reasons.
+    base = [1, 2, 3, 4, 5, 6, 7, 8]
+    cases = [
+        (1, None, 1, base, base, "invalid_count"),
+        (4, 2, 3, base, base, "wins_exceed_matches"),
+        (5, 2, 1, base[:7] + [None], base, "missing_slot"),
+        (6, 2, 1, None, base, "missing_slot"),
+        (7, 2, 1, [1] + base[1:7] + [1], base, "duplicate_player_card"),
+        (9, 2, 1, base, base[:7] + [99], "unknown_card"),
+        (12, 2, 1, [99] + base[1:], base, "unknown_card"),
+        (13, 2, 1, [99] + base[1:], base, "unknown_card"),
+        (10, 2, 0, base, base, None),
+        (11, 2, 2, list(reversed(base)), base, None),
+    ]
+    df = spark.createDataFrame([c[:5] for c in cases],
+                               "msg_offset long, matches int, wins int, player_cards array<int>, opponent_cards array<int>")
+    catalog = spark.createDataFrame([(i,) for i in range(1, 9)] + [(None,), (3,)], "card_id int")
+    assert M.small_catalog_ids(catalog, limit=2) is None
+    out = M.validate_against(df, catalog, limit=2)
+    assert out.columns == df.columns + ["reject_reason"]
+    got = {r.msg_offset: r.reject_reason for r in out.collect()}
+    assert got == {c[0]: c[5] for c in cases}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_catalog_join_matches_literal(spark, data_root, folder):
+    from deckscope.sources.inputs import DataDir
+    d = DataDir(spark, f"{data_root}/{folder}")
+    events = M.build_events(d.match_submissions())
+    literal = M.validate_against(events, d.card_catalog())
+    joined = M.validate_against(events, d.card_catalog(), limit=1)
+    assert_same_rows(spark_rows(joined), spark_rows(literal))
