@@ -1,7 +1,8 @@
-"""Card usage and win rate broken down by battle date and by game mode.
+"""Card usage and win rate broken down by battle date, game mode and arena.
 
 Balance changes (a card update, a new card) show up as a change in a card's
-daily win rate or usage; game modes differ in which cards work. Both are
+daily win rate or usage; game modes differ in which cards work, and arenas
+show how card choice changes as players climb. Both are
 one aggregate over the card events, keyed by a low-cardinality column and
 the card, so the partial aggregate keeps the shuffle small.
 """
@@ -33,10 +34,15 @@ def mode_card_stats(battles: DataFrame) -> DataFrame:
     return _usage(card_events(battles, keep=("game_mode",)), "game_mode")
 
 
+def arena_card_stats(battles: DataFrame) -> DataFrame:
+    """(arena_id, card_id, total_appearances, wins, win_rate); battles must carry arena_id."""
+    return _usage(card_events(battles, keep=("arena_id",)), "arena_id")
+
+
 # DuckDB statements of the same rules, used by the tests as an independent check.
 _EVENTS_BY = """
 WITH merged AS (
-  SELECT battle_id, max(battle_time) AS battle_time, max(game_mode) AS game_mode,
+  SELECT battle_id, max(battle_time) AS battle_time, max(game_mode) AS game_mode, max(arena_id) AS arena_id,
          max(winner_card1) AS w1, max(winner_card2) AS w2, max(winner_card3) AS w3, max(winner_card4) AS w4,
          max(winner_card5) AS w5, max(winner_card6) AS w6, max(winner_card7) AS w7, max(winner_card8) AS w8,
          max(loser_card1) AS l1, max(loser_card2) AS l2, max(loser_card3) AS l3, max(loser_card4) AS l4,
@@ -44,10 +50,10 @@ WITH merged AS (
   FROM battle_log GROUP BY battle_id
 ),
 events AS (
-  SELECT CAST(battle_time AS DATE) AS battle_date, game_mode, 1 AS won,
+  SELECT CAST(battle_time AS DATE) AS battle_date, game_mode, arena_id, 1 AS won,
          unnest([w1, w2, w3, w4, w5, w6, w7, w8]) AS card_id FROM merged
   UNION ALL
-  SELECT CAST(battle_time AS DATE) AS battle_date, game_mode, 0 AS won,
+  SELECT CAST(battle_time AS DATE) AS battle_date, game_mode, arena_id, 0 AS won,
          unnest([l1, l2, l3, l4, l5, l6, l7, l8]) AS card_id FROM merged
 )
 SELECT {by}, card_id, count(*) AS total_appearances, count(*) FILTER (WHERE won = 1) AS wins,
@@ -57,3 +63,4 @@ FROM events WHERE card_id IS NOT NULL GROUP BY {by}, card_id
 
 CARD_DAILY_TREND_SQL = _EVENTS_BY.format(by="battle_date")
 MODE_CARD_STATS_SQL = _EVENTS_BY.format(by="game_mode")
+ARENA_CARD_STATS_SQL = _EVENTS_BY.format(by="arena_id")

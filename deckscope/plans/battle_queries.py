@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deckscope.operators import battles as B
 from deckscope.operators import decks as D
 from deckscope.operators import events as E
+from deckscope.operators import players as P
 from deckscope.operators import relations as R
 from deckscope.operators import stats as S
 from deckscope.operators import trends as T
@@ -151,3 +152,23 @@ def mode_card_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's appearances, wins and win rate per game mode."""
     battles = B.battles_from_log(DataDir(spark, data_dir).battle_log(), extra=("game_mode",))
     return T.mode_card_stats(battles)
+
+
+def arena_card_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's appearances, wins and win rate per arena."""
+    battles = B.battles_from_log(DataDir(spark, data_dir).battle_log(), extra=("arena_id",))
+    return T.arena_card_stats(battles)
+
+
+def _tagged_battles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.battles_from_log(DataDir(spark, data_dir).battle_log(), extra=("winner_tag", "loser_tag"))
+
+
+def player_deck_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Battles and wins of every deck each player used."""
+    return P.player_deck_usage(_tagged_battles(spark, data_dir))
+
+
+def player_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's battles, wins, win rate, decks used and favourite deck."""
+    return P.player_summary(_tagged_battles(spark, data_dir))

@@ -3,6 +3,7 @@ import pytest
 from deckscope.operators import battles as B
 from deckscope.operators import decks as D
 from deckscope.operators import events as E
+from deckscope.operators import players as P
 from deckscope.operators import relations as R
 from deckscope.operators import stats as S
 from deckscope.operators import trends as TR
@@ -35,6 +36,9 @@ CASES = [
     (Q.card_stats_assemble, S.CARD_STATS_SQL),
     (Q.card_daily_trend, TR.CARD_DAILY_TREND_SQL),
     (Q.mode_card_stats, TR.MODE_CARD_STATS_SQL),
+    (Q.arena_card_stats, TR.ARENA_CARD_STATS_SQL),
+    (Q.player_deck_usage, P.PLAYER_DECK_USAGE_SQL),
+    (Q.player_summary, P.PLAYER_SUMMARY_SQL),
 ]
 
 
