@@ -32,6 +32,11 @@ from deckscope.operators import battles as B
 from deckscope.operators import stats as S
 
 STORED_BATTLES = T.StructType(schemas.BATTLES.fields + [T.StructField("battle_date", T.DateType())])
+# A window's de-duplicated battles before merging, with each battle's latest ingested_at.
+WINDOW_BATTLES = T.StructType(
+    schemas.BATTLES.fields
+    + [T.StructField("ingested_at", T.TimestampType()), T.StructField("battle_date", T.DateType())]
+)
 
 COMMITS = T.StructType(
     [
@@ -114,11 +119,17 @@ def run_window(spark: SparkSession, log: DataFrame, store: IncrementalStore, low
     if high is not None:
         window = window.where(F.col("ingested_at") < F.lit(high))
     target = store.run_dir(run)
-    seen = window.agg(F.max("ingested_at").alias("m")).first()["m"]
-    batch = B.battles_from_log(window).withColumn("battle_date", F.to_date("battle_time"))
+    # The window is scanned once: each battle keeps its latest ingested_at, and
+    # one small aggregate of the written battles gives both the battle dates
+    # the window touches and the new watermark.
+    batch = B.battles_from_log(window, extra=("ingested_at",))
+    batch = batch.withColumn("battle_date", F.to_date("battle_time"))
     batch.write.mode("overwrite").parquet(f"{target}/window_battles")
-    batch = spark.read.schema(STORED_BATTLES).parquet(f"{target}/window_battles")
-    dates = [r.battle_date for r in batch.select("battle_date").distinct().collect()]
+    batch = spark.read.schema(WINDOW_BATTLES).parquet(f"{target}/window_battles")
+    per_date = batch.groupBy("battle_date").agg(F.max("ingested_at").alias("m")).collect()
+    dates = [r.battle_date for r in per_date]
+    seen = max((r.m for r in per_date if r.m is not None), default=None)
+    batch = batch.select(*STORED_BATTLES.fieldNames())
     stored = store.battles(spark, dates, runs)
     fresh = batch if stored is None else batch.join(
         stored.select("battle_date", "battle_id"), ["battle_date", "battle_id"], "left_anti"
