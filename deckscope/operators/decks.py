@@ -77,6 +77,33 @@ def opposing_card_pairs(battles: DataFrame, deck_size: int = DECK_SIZE) -> DataF
     )
 
 
+def deck_stats(battles: DataFrame, deck_size: int = DECK_SIZE) -> DataFrame:
+    """(deck, appearances, wins, win_rate, avg_elixir) for every complete deck, both sides.
+
+    A mirror match counts the deck twice, once as winner and once as loser.
+    The key is the deck's sorted card set and the aggregate is combinable,
+    so a deck played in a large share of battles is summed map-side.
+    """
+    sides = F.array(
+        F.struct(deck_set(F.col("winner_cards")).alias("deck"), F.lit(1).alias("won"),
+                 F.col("winner_elixir").alias("elixir")),
+        F.struct(deck_set(F.col("loser_cards")).alias("deck"), F.lit(0).alias("won"),
+                 F.col("loser_elixir").alias("elixir")),
+    )
+    return (
+        battles.select(F.inline(sides))
+        .where(F.size("deck") == F.lit(deck_size))
+        .groupBy("deck")
+        .agg(
+            F.count("*").alias("appearances"),
+            F.sum("won").cast("long").alias("wins"),
+            F.avg("elixir").alias("avg_elixir"),
+        )
+        .select("deck", "appearances", "wins", (F.col("wins") / F.col("appearances")).alias("win_rate"),
+                "avg_elixir")
+    )
+
+
 DECKS_CTE = """
 winning_decks AS (
   SELECT battle_id, list_sort(list_distinct(list_filter(winner_cards, lambda x: x IS NOT NULL))) AS deck
@@ -108,3 +135,13 @@ WINNING_DECKS_SQL = _WITH + " SELECT battle_id, deck FROM winning_decks WHERE le
 COMPLETE_DECKS_SQL = _WITH + " SELECT battle_id, deck FROM complete_decks"
 DECK_CARD_PAIRS_SQL = _WITH + " SELECT battle_id, card_id, partner_id FROM deck_pairs"
 OPPOSING_CARD_PAIRS_SQL = _WITH + " SELECT battle_id, card_id, counter_id FROM opposing_pairs"
+DECK_STATS_SQL = _WITH + """,
+sides AS (
+  SELECT w.deck, 1 AS won, b.winner_elixir AS elixir FROM winning_decks w JOIN battles b USING (battle_id)
+  UNION ALL
+  SELECT l.deck, 0 AS won, b.loser_elixir AS elixir FROM losing_decks l JOIN battles b USING (battle_id)
+)
+SELECT deck, count(*) AS appearances, CAST(sum(won) AS BIGINT) AS wins,
+       CAST(sum(won) AS DOUBLE) / count(*) AS win_rate, avg(elixir) AS avg_elixir
+FROM sides WHERE len(deck) = 8 GROUP BY deck
+"""

@@ -13,15 +13,11 @@ tag would.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckscope.operators.battles import BATTLES_CTE
-
-
-def deck_key(cards: Column) -> Column:
-    """A deck as the sorted set of its non-null card ids."""
-    return F.array_sort(F.array_distinct(F.array_compact(cards)))
+from deckscope.operators.decks import deck_set
 
 
 def player_sides(battles: DataFrame) -> DataFrame:
@@ -38,7 +34,7 @@ def player_sides(battles: DataFrame) -> DataFrame:
     return (
         battles.select(F.inline(sides))
         .where(F.col("player_tag").isNotNull())
-        .select("player_tag", deck_key(F.col("cards")).alias("deck"), "won")
+        .select("player_tag", deck_set(F.col("cards")).alias("deck"), "won")
     )
 
 

@@ -172,3 +172,8 @@ def player_deck_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's battles, wins, win rate, decks used and favourite deck."""
     return P.player_summary(_tagged_battles(spark, data_dir))
+
+
+def deck_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appearances, wins, win rate and mean elixir of every complete deck."""
+    return D.deck_stats(_battles(spark, data_dir))

@@ -39,6 +39,7 @@ CASES = [
     (Q.arena_card_stats, TR.ARENA_CARD_STATS_SQL),
     (Q.player_deck_usage, P.PLAYER_DECK_USAGE_SQL),
     (Q.player_summary, P.PLAYER_SUMMARY_SQL),
+    (Q.deck_stats, D.DECK_STATS_SQL),
 ]
 
 
