@@ -64,14 +64,14 @@ def small_catalog_ids(catalog: DataFrame, limit: int = MAX_LITERAL_CATALOG) -> C
 def catalog_id_set(catalog: DataFrame, limit: int = MAX_LITERAL_CATALOG) -> Column:
     """The catalog's card ids as one literal array for per-row membership tests.
 
-    The literal is what stream validation needs, being stateless. The catalog
-    is a dimension that does not grow with the data; its size is checked
-    before the ids are gathered. Batch validation of a larger catalog goes
-    through ``validate_against``, which joins instead.
+    The literal lets a stream validate without state. The catalog is a
+    dimension that does not grow with the data; its size is checked before
+    the ids are gathered. A larger catalog is checked with a join instead:
+    ``validate_against`` in batch, ``validation_plan`` per micro-batch.
     """
     ids = small_catalog_ids(catalog, limit)
     if ids is None:
-        raise ValueError(f"catalog holds more than {limit} ids; validate in batch with validate_against")
+        raise ValueError(f"catalog holds more than {limit} ids; check cards with a join (validate_by_join)")
     return ids
 
 
@@ -150,6 +150,11 @@ def validate_against(events: DataFrame, catalog: DataFrame, limit: int = MAX_LIT
     ids = small_catalog_ids(catalog, limit)
     if ids is not None:
         return validate(events, ids)
+    return validate_by_join(events, catalog)
+
+
+def validate_by_join(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``reject_reason`` with the catalog check done by ``unknown_card_flags``."""
     flagged = unknown_card_flags(events, catalog)
     return flagged.select(*events.columns, reject_reason(F.col("unknown_card")).alias("reject_reason"))
 

@@ -94,9 +94,9 @@ def match_stream_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed events with their reject reason; accepted and rejected go to separate folders."""
     d = DataDir(spark, data_dir)
     out = new_run_dir(spark, "stream-validate")
-    events = MS.validated_events(read_messages(spark, table_source(data_dir), None),
-                                 M.catalog_id_set(d.card_catalog()))
-    _run_twice(lambda: MS.run_batches(events, MS.split_validated(out), f"{out}/checkpoint", MS.RUN_ONCE))
+    events, handle = MS.validation_plan(read_messages(spark, table_source(data_dir), None), d.card_catalog(),
+                                        MS.split_validated(out))
+    _run_twice(lambda: MS.run_batches(events, handle, f"{out}/checkpoint", MS.RUN_ONCE))
     both = MS.read_batches(spark, f"{out}/accepted", VALIDATED_SCHEMA).unionByName(
         MS.read_batches(spark, f"{out}/rejected", VALIDATED_SCHEMA)
     )
@@ -107,10 +107,9 @@ def match_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live consumer: parse, validate, log accepted events, quarantine the rest."""
     d = DataDir(spark, data_dir)
     out = new_run_dir(spark, "stream-job")
-    events = MS.validated_events(read_messages(spark, table_source(data_dir), LIVE_TOPIC),
-                                 M.catalog_id_set(d.card_catalog()))
-    _live_then_restart(lambda trigger: MS.run_batches(events, MS.split_to_folders(out), f"{out}/checkpoint",
-                                                      trigger))
+    events, handle = MS.validation_plan(read_messages(spark, table_source(data_dir), LIVE_TOPIC),
+                                        d.card_catalog(), MS.split_to_folders(out))
+    _live_then_restart(lambda trigger: MS.run_batches(events, handle, f"{out}/checkpoint", trigger))
     return MS.read_batches(spark, f"{out}/lines", LINES_SCHEMA).select("msg_offset", "line")
 
 

@@ -161,3 +161,22 @@ def test_stream_and_batch_publishers_write_the_same_text(spark, sf001):
     assert batch_lines == stream_lines and len(batch_lines) > 0
     back = M.parse_messages(spark.read.text(f"{out}/stream").withColumn("msg_offset", F.lit(0).cast("long")))
     assert back.count() == len(stream_lines)
+
+
+def test_stream_validation_with_large_catalog_joins_per_batch(spark, sf001):
+    # A limit of one id forces the catalog check into each micro-batch as a join.
+    land = _landing(spark, sf001)
+    out = new_run_dir(spark, "validate-join")
+    d = DataDir(spark, sf001)
+    source = MessageSource("parquet", f"{land}/messages", {"maxFilesPerTrigger": "2"})
+    stream, handle = MS.validation_plan(read_messages(spark, source, None), d.card_catalog(),
+                                        MS.split_validated(out), limit=1)
+    assert "reject_reason" not in stream.columns
+    for _ in range(2):
+        MS.run_batches(stream, handle, f"{out}/ck", MS.RUN_ONCE).awaitTermination()
+    got = MS.read_batches(spark, f"{out}/accepted", SQ.VALIDATED_SCHEMA).unionByName(
+        MS.read_batches(spark, f"{out}/rejected", SQ.VALIDATED_SCHEMA))
+    batch = M.validate(M.parse_messages(d.match_messages()), M.catalog_id_set(d.card_catalog()))
+    cols = ["msg_offset", "matches", "wins", "player_cards", "opponent_cards", "reject_reason"]
+    assert_same_rows(spark_rows(got.select(cols)), spark_rows(batch.select(cols)))
+    assert got.where("reject_reason = 'unknown_card'").count() > 0
