@@ -77,6 +77,37 @@ def battle_subset(log: DataFrame, fraction: float = DEFAULT_SUBSET_FRACTION) ->
     return battles_from_log(log.where(subset_predicate(F.col("battle_id"), fraction)))
 
 
+# A battle first seen this long after it ended counts as late in the lag report.
+LATE_AFTER_SECONDS = 12 * 3600
+
+
+def ingest_lag_report(log: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per battle date: battles, raw rows, late battles and the largest lag, in seconds.
+
+    A battle's lag is from its end to its first fetch. The per-battle step
+    is a hash aggregate over timestamps (fixed-width buffers), merged
+    map-side like the de-duplication, so repeated copies cost no shuffle.
+    Late battles are what the incremental refresh has to pick up in windows
+    after their battle date.
+    """
+    per_battle = log.groupBy("battle_id").agg(
+        F.max("battle_time").alias("battle_time"),
+        F.min("ingested_at").alias("first_ingested_at"),
+        F.count("*").alias("copies"),
+    )
+    lag = (F.unix_micros("first_ingested_at") - F.unix_micros("battle_time")) / F.lit(1e6)
+    return (
+        per_battle.select(F.to_date("battle_time").alias("battle_date"), "copies", lag.alias("lag"))
+        .groupBy("battle_date")
+        .agg(
+            F.count("*").alias("battles"),
+            F.sum("copies").cast("long").alias("log_rows"),
+            F.count_if(F.col("lag") > F.lit(float(late_after_seconds))).alias("late_battles"),
+            F.max("lag").alias("max_lag_seconds"),
+        )
+    )
+
+
 # DuckDB statement of the same rules, used by the tests as an independent check.
 BATTLES_CTE = """
 merged AS (
@@ -117,3 +148,14 @@ BATTLE_SUBSET_SQL = (
     "WITH " + BATTLES_CTE + " SELECT * FROM battles"
     " WHERE CAST(((battle_id % 1000003) * 48271) % 1000003 AS DOUBLE) < (1.0 / 30) * 1000003"
 )
+
+INGEST_LAG_REPORT_SQL = """
+WITH per_battle AS (
+  SELECT battle_id, max(battle_time) AS battle_time, min(ingested_at) AS first_ingested_at, count(*) AS copies
+  FROM battle_log GROUP BY battle_id
+)
+SELECT CAST(battle_time AS DATE) AS battle_date, count(*) AS battles, CAST(sum(copies) AS BIGINT) AS log_rows,
+       count(*) FILTER (WHERE (epoch_us(first_ingested_at) - epoch_us(battle_time)) / 1e6 > 43200) AS late_battles,
+       max((epoch_us(first_ingested_at) - epoch_us(battle_time)) / 1e6) AS max_lag_seconds
+FROM per_battle GROUP BY CAST(battle_time AS DATE)
+"""

@@ -177,3 +177,8 @@ def player_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def deck_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appearances, wins, win rate and mean elixir of every complete deck."""
     return D.deck_stats(_battles(spark, data_dir))
+
+
+def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per battle date: battles, log rows, late battles and the largest fetch lag."""
+    return B.ingest_lag_report(DataDir(spark, data_dir).battle_log())

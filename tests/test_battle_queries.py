@@ -40,6 +40,7 @@ CASES = [
     (Q.player_deck_usage, P.PLAYER_DECK_USAGE_SQL),
     (Q.player_summary, P.PLAYER_SUMMARY_SQL),
     (Q.deck_stats, D.DECK_STATS_SQL),
+    (Q.ingest_lag_report, B.INGEST_LAG_REPORT_SQL),
 ]
 
 
@@ -53,3 +54,24 @@ def test_matches_sql(spark, data_root, folder, query, sql):
 def test_recommendations_sorted_order(spark, sf001):
     ids = [r.card_id for r in Q.recommendations_sorted(spark, sf001).collect()]
     assert ids == sorted(ids)
+
+
+def test_ingest_lag_report_by_hand(spark):
+    import datetime as dt
+
+    from tests.builders import T0, battle_log, battle_row
+    deck = [1, 2, 3, 4, 5, 6, 7, 8]
+    rows = [
+        battle_row(1, deck, 3.0, deck, 3.0, ingested=T0 + dt.timedelta(minutes=6), time=T0),
+        # A re-fetch two days later does not make battle 1 late: its first fetch counts.
+        battle_row(1, deck, 3.0, deck, 3.0, ingested=T0 + dt.timedelta(days=2), time=T0),
+        battle_row(2, deck, 3.0, deck, 3.0, ingested=T0 + dt.timedelta(days=3), time=T0),
+        battle_row(3, deck, 3.0, deck, 3.0, ingested=T0 + dt.timedelta(days=1, minutes=1),
+                   time=T0 + dt.timedelta(days=1)),
+    ]
+    got = {r.battle_date: r for r in B.ingest_lag_report(battle_log(spark, rows)).collect()}
+    first = got[T0.date()]
+    assert (first.battles, first.log_rows, first.late_battles) == (2, 3, 1)
+    assert first.max_lag_seconds == 3 * 86400
+    second = got[(T0 + dt.timedelta(days=1)).date()]
+    assert (second.battles, second.log_rows, second.late_battles, second.max_lag_seconds) == (1, 1, 0, 60)
