@@ -112,7 +112,20 @@ def decode_cells(cells: DataFrame) -> DataFrame:
         "row_key",
         *[finite_number(F.col(f"_s_{c}")).alias(c) for c in STATS_NUMBERS],
         *REL_SLOTS,
-        F.map_from_entries("_other").alias("other"),
+        F.map_from_entries(_largest_per_column(F.col("_other"))).alias("other"),
+    )
+
+
+def _largest_per_column(entries: Column) -> Column:
+    """Keep one (column, text) entry per column, the largest text, as ``max`` does for known cells.
+
+    A repeated cell would otherwise give the map a duplicate key. Sorted by
+    (column, text), the last entry of each column run is its largest.
+    """
+    ordered = F.array_sort(entries)
+    last = F.size(ordered) - 1
+    return F.filter(
+        ordered, lambda x, i: (i == last) | (ordered[i + 1]["column"] != x["column"])
     )
 
 

@@ -159,6 +159,19 @@ def test_decode_edge_cells(spark):
     assert got["7"].top_synergy_1 == "12"
 
 
+
+def test_decode_repeated_cells_keep_largest_text(spark):
+    # Made-up cells: the same (row_key, column) stored twice, for a known and an unknown column.
+    cells = _cells(spark, [
+        ("1", "meta:source", "b"), ("1", "meta:source", "a"), ("1", "meta:note", "x"),
+        ("1", "rel:top_counter_1", "5"), ("1", "rel:top_counter_1", "7"),
+        ("2", "meta:source", "only"),
+    ])
+    got = {r.row_key: r for r in V.decode_cells(cells).collect()}
+    assert got["1"].other == {"meta:source": "b", "meta:note": "x"}
+    assert got["1"].top_counter_1 == "7"
+    assert got["2"].other == {"meta:source": "only"}
+
 def test_deck_lookup_edge_cells(spark):
     cells = _cells(spark, [
         ("1", "rec:deck1", "[2, 3]"), ("2", "rec:deck1", "[1,2"), ("3", "rec:deck1", "{}"),
