@@ -17,7 +17,8 @@ def optimized(df):
 
 QUERIES = [getattr(BQ, n) for n in (
     "card_event_expand", "pair_counts", "top_partners", "recommended_decks", "counter_counts",
-    "top_counters", "card_stats_assemble")] + [VQ.deck_lookup, VQ.card_profile, MQ.match_validate,
+    "top_counters", "card_stats_assemble", "arena_card_stats", "player_deck_usage", "player_summary",
+    "deck_stats", "ingest_lag_report")] + [VQ.deck_lookup, VQ.card_profile, MQ.match_validate,
                                                 MQ.submission_reject_report, MQ.weighted_battles]
 
 
@@ -47,3 +48,22 @@ def test_page_filter_pushed_to_scan(spark, sf001):
 def test_dedup_collapses_copies_before_the_shuffle(spark, sf001):
     p = plan(BQ.card_event_expand(spark, sf001))
     assert "partial_max" in p
+
+
+def _read_schema(df):
+    p = plan(df)
+    return p[p.index("ReadSchema"):].split("\n")[0]
+
+
+def test_added_reports_read_only_needed_columns(spark, sf001):
+    players = _read_schema(BQ.player_summary(spark, sf001))
+    assert "winner_tag" in players and "winner_elixir" not in players and "game_mode" not in players
+    decks = _read_schema(BQ.deck_stats(spark, sf001))
+    assert "winner_elixir" in decks and "winner_tag" not in decks and "battle_time" not in decks
+    lag = _read_schema(BQ.ingest_lag_report(spark, sf001))
+    assert "ingested_at" in lag and "winner_card1" not in lag
+
+
+def test_player_summary_has_no_window_per_player(spark, sf001):
+    p = plan(BQ.player_summary(spark, sf001))
+    assert "Window" not in p and "partial_min" in p
