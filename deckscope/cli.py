@@ -18,11 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckscope.operators import battles as B
 from deckscope.operators import decks as D
+from deckscope.operators import matches as M
 from deckscope.operators import players as P
 from deckscope.operators import trends as T
 from deckscope.plans import incremental as I
 from deckscope.plans import jobs as J
 from deckscope.sources.inputs import DataDir
+from deckscope.streaming import live_stats as L
+from deckscope.streaming import match_stream as MS
+from deckscope.streaming.source import MessageSource, read_messages
 from deckscope.tuning import apply_scale_settings
 
 # Reports written by the ``report`` job: name -> function of the raw battle log.
@@ -64,6 +68,32 @@ def run_report(spark: SparkSession, args) -> None:
     REPORTS[args.name](DataDir(spark, args.input).battle_log()).write.mode("overwrite").parquet(args.out)
 
 
+def _messages(spark: SparkSession, args) -> DataFrame:
+    options = dict(kv.split("=", 1) for kv in args.option)
+    return read_messages(spark, MessageSource(args.source, args.source_path, options), args.topics)
+
+
+def run_consume(spark: SparkSession, args) -> None:
+    """Validate the stream, log accepted events, quarantine the rest; runs until stopped."""
+    catalog = DataDir(spark, args.input).card_catalog()
+    events, handle = MS.validation_plan(_messages(spark, args), catalog, MS.split_to_folders(args.out))
+    MS.run_batches(events, handle, f"{args.out}/checkpoint", args.trigger).awaitTermination()
+
+
+def run_live_stats(spark: SparkSession, args) -> None:
+    """Keep the statistics current from the stream on top of the battle log's totals.
+
+    The baseline is recomputed from the log at every start; snapshots always
+    add the stream's running totals to the current baseline.
+    """
+    d = DataDir(spark, args.input)
+    paths = L.LiveStatsPaths(args.out)
+    L.write_baseline(B.battles_from_log(d.battle_log()), paths)
+    known = M.catalog_id_set(d.card_catalog())
+    events = M.accepted(MS.validated_events(_messages(spark, args), known))
+    L.start_live_stats(events, paths, args.trigger).awaitTermination()
+
+
 def parser() -> argparse.ArgumentParser:
     top = argparse.ArgumentParser(prog="deckscope", description="Card-game battle analytics jobs.")
     jobs = top.add_subparsers(dest="job", required=True)
@@ -87,6 +117,20 @@ def parser() -> argparse.ArgumentParser:
     report = job("report", run_report, "write one battle-log report as Parquet", needs_warehouse=False)
     report.add_argument("name", choices=sorted(REPORTS))
     report.add_argument("--out", required=True, help="folder of the report")
+
+    def stream_job(name: str, run, help_text: str):
+        p = job(name, run, help_text, needs_warehouse=False)
+        p.add_argument("--out", required=True, help="folder of the outputs and the stream checkpoint")
+        p.add_argument("--source", default="kafka", help="'kafka' or a file format such as 'parquet'")
+        p.add_argument("--source-path", default=None, help="folder of message files for a file source")
+        p.add_argument("--option", action="append", default=[], metavar="KEY=VALUE",
+                       help="source option, e.g. kafka.bootstrap.servers=host:9092 (repeatable)")
+        p.add_argument("--topics", default=None, help="comma-separated topics (all when omitted)")
+        p.add_argument("--trigger", default=MS.LIVE_INTERVAL,
+                       help=f"micro-batch interval, or '{MS.RUN_ONCE}' to stop at the end of the input")
+
+    stream_job("consume", run_consume, "validate and log the match stream, quarantining rejects")
+    stream_job("live-stats", run_live_stats, "keep card statistics current from the match stream")
     return top
 
 

@@ -50,3 +50,36 @@ def test_input_bytes_sizes_the_session(spark, small):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "4096"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def _file_source(small):
+    return ["--source", "parquet", "--source-path", small, "--option", "pathGlobFilter=match_messages.parquet"]
+
+
+def test_consume_job_logs_accepted_events(spark, small):
+    from pyspark.sql import functions as F
+
+    from deckscope.operators import matches as M
+    from deckscope.streaming import match_stream as MS
+    from deckscope.streaming import queries as SQ
+    out = new_run_dir(spark, "cli-consume")
+    args = ["consume", "--input", small, "--out", out, "--topics", "match-results", "--trigger", "once",
+            *_file_source(small)]
+    cli.main(args, spark=spark)
+    cli.main(args, spark=spark)
+    got = MS.read_batches(spark, f"{out}/lines", SQ.LINES_SCHEMA)
+    d = DataDir(spark, small)
+    msgs = d.match_messages().where(F.col("topic") == "match-results")
+    ok = M.accepted(M.validate_against(M.parse_messages(msgs), d.card_catalog()))
+    assert_same_rows(spark_rows(got.select("msg_offset", "line")),
+                     spark_rows(ok.select("msg_offset", M.log_line(ok).alias("line"))))
+
+
+def test_live_stats_job_matches_the_registered_stream_query(spark, small):
+    from deckscope.streaming import live_stats as L
+    from deckscope.streaming import queries as SQ
+    out = new_run_dir(spark, "cli-live")
+    cli.main(["live-stats", "--input", small, "--out", out, "--trigger", "once", *_file_source(small)],
+             spark=spark)
+    got = L.latest_snapshot(spark, L.LiveStatsPaths(out), "card_totals")
+    assert_same_rows(spark_rows(got), spark_rows(SQ.stream_card_stats(spark, small)))
