@@ -64,6 +64,10 @@ def run_incremental(spark: SparkSession, args) -> None:
     I.run_window(spark, DataDir(spark, args.input).battle_log(), store)
 
 
+def run_compact(spark: SparkSession, args) -> None:
+    I.compact(spark, I.IncrementalStore(f"{args.warehouse}/incremental"))
+
+
 def run_report(spark: SparkSession, args) -> None:
     REPORTS[args.name](DataDir(spark, args.input).battle_log()).write.mode("overwrite").parquet(args.out)
 
@@ -114,6 +118,7 @@ def parser() -> argparse.ArgumentParser:
     job("nightly", run_nightly, "statistics and decks upserted into a new serving snapshot").add_argument(
         "--snapshot", required=True, help="folder of the new serving snapshot")
     job("incremental", run_incremental, "merge battles fetched since the last committed window")
+    job("compact", run_compact, "rewrite the incremental store's battles as one run")
     report = job("report", run_report, "write one battle-log report as Parquet", needs_warehouse=False)
     report.add_argument("name", choices=sorted(REPORTS))
     report.add_argument("--out", required=True, help="folder of the report")

@@ -17,6 +17,10 @@ anti-joined with the stored ids, reading only the battle-date partitions
 the window touches, so a run costs in proportion to its window rather than
 to the whole history. Rerunning a window finds every battle stored and
 changes no total.
+
+Every window adds a run folder. ``compact`` rewrites the live runs' battles
+as one run and commits it as the new base, so readers keep listing and
+merging a handful of folders however many windows have run.
 """
 
 from __future__ import annotations
@@ -38,10 +42,13 @@ WINDOW_BATTLES = T.StructType(
     + [T.StructField("ingested_at", T.TimestampType()), T.StructField("battle_date", T.DateType())]
 )
 
+# One row per committed run. ``base`` is set by a compaction: runs before it
+# are superseded by the compacted run and are no longer read.
 COMMITS = T.StructType(
     [
         T.StructField("run", T.LongType()),
         T.StructField("watermark", T.TimestampType()),
+        T.StructField("base", T.LongType()),
     ]
 )
 
@@ -70,14 +77,20 @@ class IncrementalStore:
             raise
         return rows
 
+    def live(self, spark: SparkSession, runs: list | None = None) -> list:
+        """Committed runs not superseded by a compaction, in order."""
+        runs = self.committed(spark) if runs is None else runs
+        base = max((r.base for r in runs if r.base is not None), default=0)
+        return [r for r in runs if r.run >= base]
+
     def last_watermark(self, spark: SparkSession):
         """The last ingested_at a committed run covered, for restarting after it."""
         runs = self.committed(spark)
         return runs[-1].watermark if runs else None
 
     def battles(self, spark: SparkSession, dates: list | None = None, runs: list | None = None) -> DataFrame | None:
-        """Stored battles of all committed runs, optionally of some battle dates only."""
-        runs = self.committed(spark) if runs is None else runs
+        """Stored battles of the live committed runs, optionally of some battle dates only."""
+        runs = self.live(spark, runs)
         if not runs:
             return None
         paths = [self.battles_dir(r.run) for r in runs]
@@ -146,7 +159,37 @@ def run_window(spark: SparkSession, log: DataFrame, store: IncrementalStore, low
             f"{target}/card_stats"
         )
     watermark = seen if seen is not None else (runs[-1].watermark if runs else None)
-    spark.createDataFrame([(run, watermark)], COMMITS).write.mode("append").parquet(store.commits)
+    spark.createDataFrame([(run, watermark, None)], COMMITS).write.mode("append").parquet(store.commits)
+    return run
+
+
+def compact(spark: SparkSession, store: IncrementalStore) -> int | None:
+    """Rewrite the live runs' battles as one run and commit it as the new base.
+
+    Every window adds a run folder; compacting keeps the number of folders a
+    reader lists and merges small. The totals and statistics of the last run
+    are carried over unchanged. Nothing is deleted: superseded run folders
+    stay until their owner removes them, and a compaction that dies before
+    its commit leaves the store as it was. Returns the new run, or None for
+    an empty store.
+    """
+    runs = store.committed(spark)
+    if not runs:
+        return None
+    last = runs[-1]
+    run = last.run + 1
+    write_by_date(store.battles(spark, runs=runs).select(*STORED_BATTLES.fieldNames()), store.battles_dir(run))
+    previous = store.run_dir(last.run)
+    target = store.run_dir(run)
+    for part in ("sums", "card_stats"):
+        try:
+            table = spark.read.parquet(f"{previous}/{part}")
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err):
+                continue
+            raise
+        table.write.mode("overwrite").parquet(f"{target}/{part}")
+    spark.createDataFrame([(run, last.watermark, run)], COMMITS).write.mode("append").parquet(store.commits)
     return run
 
 

@@ -39,6 +39,9 @@ def test_incremental_job_is_safe_to_rerun(spark, small):
     store = I.IncrementalStore(f"{wh}/incremental")
     assert len(store.committed(spark)) == 2
     assert store.battles(spark).count() == B.battles_from_log(DataDir(spark, small).battle_log()).count()
+    cli.main(["compact", "--input", small, "--warehouse", wh], spark=spark)
+    assert len(store.live(spark)) == 1
+    assert store.battles(spark).count() == B.battles_from_log(DataDir(spark, small).battle_log()).count()
 
 
 def test_input_bytes_sizes_the_session(spark, small):

@@ -48,6 +48,32 @@ def test_incremental_restart_resumes_after_watermark(spark):
     assert_same_rows(spark_rows(store.card_stats(spark)), spark_rows(full))
 
 
+
+def test_compaction_keeps_battles_and_totals(spark, sf001):
+    log = DataDir(spark, sf001).battle_log()
+    store = I.IncrementalStore(new_run_dir(spark, "t-compact"))
+    cutoff = I.ingest_midpoint(log)
+    I.run_window(spark, log, store, high=cutoff)
+    I.run_window(spark, log, store, low=cutoff)
+    stored = I.STORED_BATTLES.fieldNames()
+    before_battles = spark_rows(store.battles(spark).select(*stored))
+    before_stats = spark_rows(store.card_stats(spark))
+    run = I.compact(spark, store)
+    assert [r.run for r in store.live(spark)] == [run]
+    assert store.battles(spark).where(f"run != {run}").count() == 0
+    assert_same_rows(spark_rows(store.battles(spark).select(*stored)), before_battles)
+    assert_same_rows(spark_rows(store.card_stats(spark)), before_stats)
+    # Windows after the compaction merge against the compacted battles: a rerun adds nothing.
+    I.run_window(spark, log, store, low=cutoff)
+    assert [r.run for r in store.live(spark)] == [run, run + 1]
+    full = B.battles_from_log(log)
+    assert_same_rows(spark_rows(store.battles(spark).select(*B.BATTLE_COLUMNS)), spark_rows(full))
+    assert_same_rows(spark_rows(store.card_stats(spark)), spark_rows(BQ.S.card_stats(full)))
+
+
+def test_compaction_of_an_empty_store(spark):
+    assert I.compact(spark, I.IncrementalStore(new_run_dir(spark, "t-compact-empty"))) is None
+
 def test_recommender_reads_bucketed_events_without_shuffle(spark, sf001):
     wh = J.Warehouse.fresh(new_run_dir(spark, "t-bucket"))
     battles = J.ingest_battles(DataDir(spark, sf001).battle_log(), wh)
