@@ -65,7 +65,11 @@ def run_incremental(spark: SparkSession, args) -> None:
 
 
 def run_compact(spark: SparkSession, args) -> None:
-    I.compact(spark, I.IncrementalStore(f"{args.warehouse}/incremental"))
+    """Compact the store, then list the folders it superseded (they are not deleted)."""
+    store = I.IncrementalStore(f"{args.warehouse}/incremental")
+    I.compact(spark, store)
+    for path in store.superseded(spark):
+        print(path)
 
 
 def run_report(spark: SparkSession, args) -> None:

@@ -83,6 +83,13 @@ class IncrementalStore:
         base = max((r.base for r in runs if r.base is not None), default=0)
         return [r for r in runs if r.run >= base]
 
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """Folders of committed runs that a compaction replaced; safe for their owner to remove."""
+        runs = self.committed(spark)
+        live = {r.run for r in self.live(spark, runs)}
+        old = [r.run for r in runs if r.run not in live]
+        return [p for run in old for p in (self.battles_dir(run), self.run_dir(run))]
+
     def last_watermark(self, spark: SparkSession):
         """The last ingested_at a committed run covered, for restarting after it."""
         runs = self.committed(spark)

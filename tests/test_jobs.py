@@ -60,6 +60,8 @@ def test_compaction_keeps_battles_and_totals(spark, sf001):
     before_stats = spark_rows(store.card_stats(spark))
     run = I.compact(spark, store)
     assert [r.run for r in store.live(spark)] == [run]
+    assert store.superseded(spark) == [store.battles_dir(0), store.run_dir(0), store.battles_dir(1),
+                                       store.run_dir(1)]
     assert store.battles(spark).where(f"run != {run}").count() == 0
     assert_same_rows(spark_rows(store.battles(spark).select(*stored)), before_battles)
     assert_same_rows(spark_rows(store.card_stats(spark)), before_stats)
