@@ -76,8 +76,15 @@ def run_report(spark: SparkSession, args) -> None:
     REPORTS[args.name](DataDir(spark, args.input).battle_log()).write.mode("overwrite").parquet(args.out)
 
 
+def _key_value(text: str) -> tuple[str, str]:
+    key, sep, value = text.partition("=")
+    if not sep or not key:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
 def _messages(spark: SparkSession, args) -> DataFrame:
-    options = dict(kv.split("=", 1) for kv in args.option)
+    options = dict(args.option)
     return read_messages(spark, MessageSource(args.source, args.source_path, options), args.topics)
 
 
@@ -132,7 +139,7 @@ def parser() -> argparse.ArgumentParser:
         p.add_argument("--out", required=True, help="folder of the outputs and the stream checkpoint")
         p.add_argument("--source", default="kafka", help="'kafka' or a file format such as 'parquet'")
         p.add_argument("--source-path", default=None, help="folder of message files for a file source")
-        p.add_argument("--option", action="append", default=[], metavar="KEY=VALUE",
+        p.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", type=_key_value,
                        help="source option, e.g. kafka.bootstrap.servers=host:9092 (repeatable)")
         p.add_argument("--topics", default=None, help="comma-separated topics (all when omitted)")
         p.add_argument("--trigger", default=MS.LIVE_INTERVAL,

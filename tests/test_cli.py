@@ -86,3 +86,10 @@ def test_live_stats_job_matches_the_registered_stream_query(spark, small):
              spark=spark)
     got = L.latest_snapshot(spark, L.LiveStatsPaths(out), "card_totals")
     assert_same_rows(spark_rows(got), spark_rows(SQ.stream_card_stats(spark, small)))
+
+
+def test_malformed_source_option_is_a_usage_error():
+    with pytest.raises(SystemExit):
+        cli.parser().parse_args(["consume", "--input", "x", "--out", "y", "--option", "no-equals-sign"])
+    args = cli.parser().parse_args(["consume", "--input", "x", "--out", "y", "--option", "a=b=c"])
+    assert args.option == [("a", "b=c")]
