@@ -155,6 +155,32 @@ def evolve(sizes: list[int], grouped: Bins, room: int, seed: int, population: in
     return min(people, key=worth)
 
 
+def _settler(length: int, epoch: int, last: bool):
+    """Groups one island's pieces and marks its emptiest sequences as open, unless it is the last island."""
+    def settle(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values(["length", "doc_id", "piece"], kind="stable", ignore_index=True)
+        sizes = frame["length"].tolist()
+        migrated = frame["group"].notna().all()
+        grouped = [list(g) for g in frame.groupby("group").indices.values()] if migrated else []
+        bins = sorted(evolve(sizes, grouped, length, seed=epoch), key=lambda b: -_filled(sizes, b))
+        keep = len(bins) if last else len(bins) - math.ceil(len(bins) / 50)
+        order = np.array([i for b in bins for i in b])
+        in_order = frame["length"].to_numpy()[order]
+        counts = np.array([len(b) for b in bins])
+        number = np.repeat(np.arange(len(bins)), counts)
+        before = np.cumsum(in_order) - in_order
+        island = int(frame["island"].iloc[0])
+        out = frame.drop(columns="island").iloc[order].reset_index(drop=True)
+        # full sequences count from 0 up; each island of each epoch has a range of its own below
+        out["sequence_id"] = -1 - ((((epoch << 33) | island) << 20) + number)
+        out["offset"] = before - np.repeat(before[np.cumsum(counts) - counts], counts)
+        out["open"] = number >= keep
+        out["group"] = out["sequence_id"]
+        return out
+
+    return settle
+
+
 def pack(pieces: DataFrame, length: int = LENGTH, island_pieces: int = ISLAND_PIECES) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``. Needs ``doc_id``, ``piece`` and ``length``."""
     columns = pieces.columns
@@ -170,30 +196,10 @@ def pack(pieces: DataFrame, length: int = LENGTH, island_pieces: int = ISLAND_PI
         schema = schema or ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema) + (
             ", sequence_id long, `offset` long, open boolean")
 
-        def settle(frame: pd.DataFrame, epoch=epoch, last=last) -> pd.DataFrame:
-            frame = frame.sort_values(["length", "doc_id", "piece"], kind="stable", ignore_index=True)
-            sizes = frame["length"].tolist()
-            grouped = [list(g) for g in frame.groupby("group").indices.values()] if frame["group"].notna().all() else []
-            bins = sorted(evolve(sizes, grouped, length, seed=epoch), key=lambda b: -_filled(sizes, b))
-            keep = len(bins) if last else len(bins) - math.ceil(len(bins) / 50)
-            island = int(frame["island"].iloc[0])
-            order = np.array([i for b in bins for i in b])
-            sizes_in_order = frame["length"].to_numpy()[order]
-            counts = np.array([len(b) for b in bins])
-            number = np.repeat(np.arange(len(bins)), counts)
-            before = np.cumsum(sizes_in_order) - sizes_in_order
-            out = frame.drop(columns="island").iloc[order].reset_index(drop=True)
-            # full sequences have numbers from 0 up; each epoch and island counts in a range of its own
-            out["sequence_id"] = -1 - (((epoch << 33 | island) << 20) + number)
-            out["offset"] = before - np.repeat(before[np.cumsum(counts) - counts], counts)
-            out["open"] = number >= keep
-            out["group"] = out["sequence_id"]
-            return out
-
         # pieces of one group travel together
         key = F.xxhash64(F.coalesce("group", "mix"))
         settled = stored(rest.withColumn("island", F.pmod(key, F.lit(islands))).groupBy("island")
-                         .applyInPandas(settle, schema), "packed-sequences")
+                         .applyInPandas(_settler(length, epoch, last), schema), "packed-sequences")
         done.append(settled.where("not open").select(*columns, "sequence_id", "offset"))
         if last:
             break
