@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckscope.llm.storage import read_table
+from deckscope.llm.storage import read_table, stored
 
 SPACES = " \t\n\x0b\x0c\r"
 GAP = r"[\x20\x09-\x0D]+"
@@ -174,9 +174,9 @@ def fit_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELL
               .groupBy("doc_id").agg(F.min("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    rows = (text_statistics(sample).join(F.broadcast(picked), "doc_id")
-            .where(F.col("n_words") >= MIN_WORDS)
-            .select("doc_id", "quality", *FEATURES).orderBy(F.xxhash64("doc_id"), "doc_id").collect())
+    found = stored(text_statistics(sample), "labelled-statistics").join(F.broadcast(picked), "doc_id")
+    rows = (found.where(F.col("n_words") >= MIN_WORDS)
+            .select("quality", *FEATURES).orderBy(F.xxhash64("doc_id"), "doc_id").collect())
     x = np.array([[r[f] for f in FEATURES] for r in rows], float).reshape(len(rows), len(FEATURES))
     return learn_rules(x, np.array([r["quality"] == 0 for r in rows], bool))
 
@@ -205,5 +205,6 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns."""
-    kept = judge(docs, fit_rules(docs, labels)).where("kept").select(F.col("doc_id").alias("_kept_id"))
+    # written first: a filter on the verdict would repeat the statistics' expressions
+    kept = stored(judge(docs, fit_rules(docs, labels)), "quality-verdicts").where("kept").select(F.col("doc_id").alias("_kept_id"))
     return docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi")
