@@ -121,7 +121,8 @@ def revealing_terms(docs: DataFrame, near: DataFrame, min_contexts: int = 3, dis
     together = stored(together, "revealing-candidates")
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), F.lit(0)))).alias("term"))
-    usage = words.join(together.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n"))
+    # counted before the join, so that common words are combined where they are read
+    usage = words.groupBy("term").agg(F.count("*").alias("n"))
     return together.join(usage, "term").where(F.col("both") >= disclosure * F.col("n")).select("value", "term")
 
 
