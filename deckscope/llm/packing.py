@@ -14,7 +14,9 @@ Null text counts as empty: the document is its end mark alone.
 from __future__ import annotations
 
 import math
+import os
 import random
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,6 +40,8 @@ class WordIds:
     """Token ids by blank-separated chunk; the vocabulary never joins text across a blank."""
 
     def __init__(self, path: str):
+        # Spark already runs one process for each core
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -45,16 +49,15 @@ class WordIds:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        for text in texts:
-            chunks = text.split(" ")
-            new = list(set(chunks).difference(self.known))
-            if new:
-                if len(self.known) + len(new) > MAX_REMEMBERED:
-                    self.known.clear()
-                    new = list(set(chunks))
-                found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                self.known.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(new, found, strict=True))
-            yield b"".join(map(self.known.__getitem__, chunks))
+        if len(self.known) > MAX_REMEMBERED:
+            self.known.clear()
+        for at in range(0, len(texts), 50):
+            split = [text.split(" ") for text in texts[at:at + 50]]
+            new = list(set().union(*split).difference(self.known))
+            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            self.known.update((c, array("I", e.ids).tobytes()) for c, e in zip(new, found, strict=True))
+            for chunks in split:
+                yield b"".join(map(self.known.__getitem__, chunks))
 
 
 @lru_cache(1)
