@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from deckscope.llm.byte_bpe import default_vocabulary
+from deckscope.llm.byte_bpe import byte_symbols, default_vocabulary
 from deckscope.llm.storage import read_table, stored
 
 LENGTH = 4096
@@ -36,8 +37,16 @@ ISLAND_PIECES = 6000
 MAX_REMEMBERED = 500_000
 
 
+#: A word of Latin letters, which normalisation only puts in lower case, and one mark after it.
+LATIN_WORD = re.compile(r"([A-Za-zªµºÀ-ÖØ-öø-ÿ]+)([.,]?)")
+BYTE_TEXT = {chr(c): "".join(s for b in chr(c).encode() for s, at in byte_symbols().items() if at == b) for c in range(170, 256)}
+
+
 class WordIds:
-    """Token ids by blank-separated chunk; the vocabulary never joins text across a blank."""
+    """Token ids by blank-separated chunk; the vocabulary never joins text across a blank.
+
+    Plain Latin words go straight to the vocabulary's merges, all else through the whole tokenizer.
+    """
 
     def __init__(self, path: str):
         # Spark already runs one process for each core
@@ -46,6 +55,13 @@ class WordIds:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        self.model, self.letters = self.tokenizer.model, str.maketrans(BYTE_TEXT)
+        self.marks = {m: array("I", self.tokenizer.encode(m, add_special_tokens=False).ids).tobytes() for m in ("", ".", ",")}
+
+    def _merge(self, word: str) -> bytes:
+        word = word.lower()
+        return array("I", [t.id for t in self.model.tokenize(
+            word if word.isascii() else word.translate(self.letters))]).tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
@@ -54,8 +70,11 @@ class WordIds:
         for at in range(0, len(texts), 50):
             split = [text.split(" ") for text in texts[at:at + 50]]
             new = list(set().union(*split).difference(self.known))
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((c, array("I", e.ids).tobytes()) for c, e in zip(new, found, strict=True))
+            plain = [(c, m) for c in new if (m := LATIN_WORD.fullmatch(c))]
+            self.known.update((c, self._merge(m[1]) + self.marks[m[2]]) for c, m in plain)
+            other = [c for c in new if c not in self.known]
+            found = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+            self.known.update((c, array("I", e.ids).tobytes()) for c, e in zip(other, found, strict=True))
             for chunks in split:
                 yield b"".join(map(self.known.__getitem__, chunks))
 
