@@ -200,9 +200,16 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     Kept: JSON objects whose matches and wins are JSON integers. Decks are
     read in snake case or, from older clients, camel case; a missing deck is
-    empty; a deck that is not an array of integers drops the message. Counts
-    and cards are not validated here.
+    empty; a deck that is null or not an array of integers drops the message, as
+    does any text after the object. Counts and cards are not validated here.
     """
+    # as the only element of an array, an object cannot be followed by anything
+    alone = F.size(F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), "array<string>")) == 1
+    names = F.json_object_keys("value")
+
+    def null_deck(name: str) -> Column:
+        return F.array_contains(names, name) & F.col(f"j.{name}").isNull()
+
     parsed = messages.select(
         "msg_offset",
         F.from_json(
@@ -210,12 +217,18 @@ def parse_messages(messages: DataFrame) -> DataFrame:
             MATCH_EVENT_JSON,
             {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
         ).alias("j"),
+        F.coalesce(alone, F.lit(False)).alias("alone"),
+        names.alias("names"),
     )
+    names = F.col("names")
     empty = F.array().cast("array<int>")
     player = F.coalesce(F.col("j.player_cards"), F.col("j.playerCards"), empty)
     opponent = F.coalesce(F.col("j.opponent_cards"), F.col("j.opponentCards"), empty)
     kept = (
         F.col("j").isNotNull()
+        & F.col("alone")
+        & ~F.coalesce(null_deck("player_cards") | null_deck("playerCards")
+                      | null_deck("opponent_cards") | null_deck("opponentCards"), F.lit(False))
         & F.col("j._corrupt_record").isNull()
         & F.col("j.matches").isNotNull()
         & F.col("j.wins").isNotNull()

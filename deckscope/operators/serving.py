@@ -161,7 +161,8 @@ def stats_lookup(requests: DataFrame, decoded: DataFrame) -> DataFrame:
 def parse_int_array(text: Column) -> Column:
     """A JSON array of integers, or null for anything else (objects, broken text, nulls inside)."""
     arr = F.from_json(text, T.ArrayType(T.IntegerType()))
-    valid = F.regexp_like(text, F.lit(r"^\[[\s\S]*\]$")) & ~F.exists(arr, lambda x: x.isNull())
+    whole = r"\A\[\s*+(?:-?[0-9]++\s*+(?:,\s*+-?[0-9]++\s*+)*+)?+\]\z"
+    valid = F.regexp_like(text, F.lit(whole)) & ~F.exists(arr, lambda x: x.isNull())
     return F.when(valid, arr)
 
 

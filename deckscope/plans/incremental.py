@@ -165,7 +165,8 @@ def run_window(spark: SparkSession, log: DataFrame, store: IncrementalStore, low
         S.stats_from_sums(spark.read.parquet(f"{target}/sums")).write.mode("overwrite").parquet(
             f"{target}/card_stats"
         )
-    watermark = seen if seen is not None else (runs[-1].watermark if runs else None)
+    # an older window that runs again must not move the watermark back
+    watermark = max((w for w in (seen, runs[-1].watermark if runs else None) if w is not None), default=None)
     spark.createDataFrame([(run, watermark, None)], COMMITS).write.mode("append").parquet(store.commits)
     return run
 

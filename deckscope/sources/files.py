@@ -90,7 +90,10 @@ def save_table(df: DataFrame, name: str, path: str, fmt: str = "orc",
     """
     writer_df = df
     if bucket_by is not None:
-        buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # a table may have fewer buckets than a shuffle has partitions
+        conf = df.sparkSession.conf
+        buckets = buckets or min(int(conf.get("spark.sql.shuffle.partitions")),
+                                 int(conf.get("spark.sql.sources.bucketing.maxBuckets", "100000")))
         writer_df = df.repartition(buckets, bucket_by)
     writer = writer_df.write.format(fmt).mode("overwrite").option("path", path)
     if partition_by:

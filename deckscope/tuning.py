@@ -19,15 +19,12 @@ DEFAULT_TARGET_BYTES = 256 * MIB
 # Never plan fewer shuffle partitions than this, so a small input still uses
 # every core of a mid-sized cluster before AQE coalesces.
 MIN_SHUFFLE_PARTITIONS = 200
-# Spark keeps shuffle map statuses compressed above 2000 partitions; the cap
-# keeps the driver's map-status memory bounded at any input size.
-MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def shuffle_partitions(input_bytes: int, target_partition_bytes: int = DEFAULT_TARGET_BYTES) -> int:
     """Initial shuffle partitions for an input of ``input_bytes``."""
     wanted = math.ceil(max(input_bytes, 0) / target_partition_bytes)
-    return int(min(max(wanted, MIN_SHUFFLE_PARTITIONS), MAX_SHUFFLE_PARTITIONS))
+    return max(wanted, MIN_SHUFFLE_PARTITIONS)
 
 
 def scale_settings(input_bytes: int, target_partition_bytes: int = DEFAULT_TARGET_BYTES) -> dict[str, str]:
