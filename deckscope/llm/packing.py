@@ -34,7 +34,7 @@ from deckscope.llm.storage import read_table, stored
 LENGTH = 4096
 END_ID = 1
 ISLAND_PIECES = 6000
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 1_000_000
 
 
 #: A word of Latin letters, which normalisation only puts in lower case, and one mark after it.
