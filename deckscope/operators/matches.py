@@ -322,3 +322,18 @@ SELECT reason, count(*) AS submissions,
        CASE WHEN reason <> 'invalid_count' THEN CAST(sum(wins) AS BIGINT) END AS sum_wins
 FROM (SELECT coalesce(reject_reason, 'accepted') AS reason, matches, wins FROM validated) GROUP BY reason"""
 )
+
+
+RESULT_COLUMNS = ["timestamp", "matches", "wins", "player_cards", "opponent_cards"]
+
+
+def distinct_results(events: DataFrame) -> DataFrame:
+    """Accepted events with repeated deliveries of one result folded into a row.
+
+    ``msg_offset`` is the first delivery's and ``deliveries`` their number. Events
+    without a timestamp can't be told apart, so each of them stands alone.
+    """
+    alone = F.when(F.col("timestamp").isNull(), F.col("msg_offset"))
+    return (events.groupBy(*RESULT_COLUMNS, alone.alias("_alone"))
+            .agg(F.min("msg_offset").alias("msg_offset"), F.count("*").alias("deliveries"))
+            .select("msg_offset", *RESULT_COLUMNS, "deliveries"))

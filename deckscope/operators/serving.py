@@ -305,3 +305,16 @@ def card_profiles(decoded: DataFrame, names: DataFrame) -> DataFrame:
             F.coalesce("opponents", empty).alias("opponents"),
         )
     )
+
+
+def stats_pages(requests: DataFrame, decoded: DataFrame, names: DataFrame) -> DataFrame:
+    """The whole statistics page of every request, with a status; null columns unless it is ``ok``.
+
+    Pages are built once per stored card, so a card that many ask for costs no more.
+    """
+    pages = card_profiles(decoded, names).withColumnRenamed("card_id", "_rk")
+    joined = requests.join(pages, requests["card_id"] == pages["_rk"], "left")
+    status = request_status(F.col("card_id"), F.col("_rk").isNotNull())
+    return joined.select("request_id", "card_id", status.alias("status"), *[
+        F.when(status == "ok", F.col(c)).alias(c)
+        for c in ("card_name", "usage", "win_rate_pct", "partners", "opponents")])

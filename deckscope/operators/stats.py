@@ -162,6 +162,11 @@ def add_sums(*tables: DataFrame) -> DataFrame:
     )
 
 
+def negated_sums(sums: DataFrame) -> DataFrame:
+    """Totals that take ``sums`` away when they are added."""
+    return sums.select(*SUM_KEYS, *[(-F.col(c)).alias(c) for c in SUM_VALUES])
+
+
 def ranked_relations(sums: DataFrame, k: int = TOP_RELATIONS) -> DataFrame:
     """(card_id, kind, rank, other_id, cnt): top k synergies and counters per card."""
     order = Window.partitionBy("card_id", "kind").orderBy(F.col("n").desc(), F.col("other_id").asc())

@@ -64,3 +64,26 @@ FROM events WHERE card_id IS NOT NULL GROUP BY {by}, card_id
 CARD_DAILY_TREND_SQL = _EVENTS_BY.format(by="battle_date")
 MODE_CARD_STATS_SQL = _EVENTS_BY.format(by="game_mode")
 ARENA_CARD_STATS_SQL = _EVENTS_BY.format(by="arena_id")
+
+
+def new_card_adoption(battles: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Usage and win rate of each card released inside the battles' span, by whole days since release.
+
+    The release list is a part of the card catalog, which does not grow with
+    the battles. Each battle meets the cards already released then, and the
+    rows are counted where they arise, so only one row per card and day is
+    shuffled. A day with battles but without the card has a usage rate of 0.
+    """
+    span = battles.agg(F.min("battle_time").alias("first"), F.max("battle_time").alias("last"))
+    released = catalog.groupBy("card_id").agg(F.max_by("released_at", "updated_at").alias("released_at"))
+    new = released.join(span, F.col("released_at").between(F.col("first"), F.col("last"))).select("card_id", "released_at")
+    won, lost = (F.coalesce(F.array_contains(side, F.col("card_id")), F.lit(False)).cast("long")
+                 for side in ("winner_cards", "loser_cards"))
+    days = (F.unix_micros("battle_time") - F.unix_micros("released_at")) / F.lit(86_400_000_000)
+    return (
+        battles.join(new, F.col("battle_time") >= F.col("released_at"))
+        .groupBy("card_id", F.floor(days).cast("int").alias("days_since_release"))
+        .agg(F.count("*").alias("battles"), F.sum(won + lost).alias("decks"), F.sum(won).alias("wins"))
+        .withColumns({"usage_rate": F.col("decks") / (2 * F.col("battles")),
+                      "win_rate": F.col("wins") / F.nullif(F.col("decks"), F.lit(0))})
+    )

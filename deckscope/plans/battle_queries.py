@@ -182,3 +182,8 @@ def deck_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per battle date: battles, log rows, late battles and the largest fetch lag."""
     return B.ingest_lag_report(DataDir(spark, data_dir).battle_log())
+
+
+def new_card_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each newly released card is played, and how often it wins, by days since release."""
+    return T.new_card_adoption(_battles(spark, data_dir), DataDir(spark, data_dir).card_catalog())

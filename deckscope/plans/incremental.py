@@ -3,8 +3,10 @@
 Each run processes one window of the battle log by ``ingested_at``. Every
 run writes into its own folder:
 
-* ``battles/run=<n>``: the battles of the window not stored by an earlier
-  run, partitioned by battle date,
+* ``battles/run=<n>``: the battles that the window brought or changed,
+  partitioned by battle date,
+* ``changes``: the same battles with the run that held each one before and
+  its values there; readers skip those replaced rows,
 * ``sums``: absolute running totals after the run (per-card counts and
   elixir sums, pair counts, counter counts), and ``card_stats``: the
   statistics table ranked from them,
@@ -12,11 +14,12 @@ run writes into its own folder:
 and then commits by appending (run, last ingested_at) to a commit table.
 Readers and later runs see committed runs only, so a run that dies midway
 leaves nothing visible and is simply run again. A battle counts once
-however many windows or copies hold it: the window's battles are
-anti-joined with the stored ids, reading only the battle-date partitions
+however many windows or copies hold it: the window's battles are merged
+field by field with the stored ones, reading only the battle-date partitions
 the window touches, so a run costs in proportion to its window rather than
-to the whole history. Rerunning a window finds every battle stored and
-changes no total.
+to the whole history. A late copy that fills a gap replaces the stored battle,
+and the totals lose what the old values added. Rerunning a window finds every
+battle stored and changes no total.
 
 Every window adds a run folder. ``compact`` rewrites the live runs' battles
 as one run and commits it as the new base, so readers keep listing and
@@ -52,6 +55,13 @@ COMMITS = T.StructType(
     ]
 )
 
+# What a copy of a battle may miss. ``old`` and ``old_run`` are null for a battle that is new.
+DETAILS = ["winner_cards", "winner_elixir", "loser_cards", "loser_elixir"]
+CHANGES = T.StructType(
+    STORED_BATTLES.fields
+    + [T.StructField("old_run", T.LongType()), T.StructField("old", T.StructType([STORED_BATTLES[c] for c in DETAILS]))]
+)
+
 
 @dataclass(frozen=True)
 class IncrementalStore:
@@ -106,7 +116,12 @@ class IncrementalStore:
         )
         if dates is not None:
             stored = stored.where(F.col("battle_date").isin(dates))
-        return stored
+        changes = [f"{self.run_dir(r.run)}/changes" for r in runs if r.base != r.run]
+        if not changes:
+            return stored
+        replaced = (spark.read.schema(CHANGES).parquet(*changes).where("old_run is not null")
+                    .select(F.col("battle_id").alias("_id"), "old_run"))
+        return stored.join(replaced, (F.col("battle_id") == F.col("_id")) & (F.col("run") == F.col("old_run")), "left_anti")
 
     def sums(self, spark: SparkSession, runs: list | None = None) -> DataFrame | None:
         """Running totals after the last committed run."""
@@ -122,6 +137,20 @@ class IncrementalStore:
         return spark.read.parquet(f"{self.run_dir(runs[-1].run)}/card_stats")
 
 
+def changed_battles(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Battles of ``batch`` that are new or add a value to their stored row, merged with it."""
+    if stored is None:
+        return batch.select("*", *[F.lit(None).cast(CHANGES[c].dataType).alias(c) for c in ("old_run", "old")])
+    old = stored.select("battle_date", "battle_id", F.col("run").cast("long").alias("old_run"), F.struct(*DETAILS).alias("old"))
+    both = batch.join(old, ["battle_date", "battle_id"], "left")
+    merged = {c: F.when(F.col("old_run").isNull(), F.col(c)).otherwise(
+        F.zip_with(c, F.col("old")[c], lambda a, b: F.greatest(a, b)) if c.endswith("cards") else F.greatest(F.col(c), F.col("old")[c]))
+        for c in DETAILS}
+    return (both.withColumns(merged)
+            .where(F.col("old_run").isNull() | ~F.struct(*DETAILS).eqNullSafe(F.col("old")))
+            .select(*CHANGES.fieldNames()))
+
+
 def run_window(spark: SparkSession, log: DataFrame, store: IncrementalStore, low=None, high=None,
                with_stats: bool = True) -> int:
     """Merge the battle-log rows with low <= ingested_at < high; returns the committed run id.
@@ -151,17 +180,16 @@ def run_window(spark: SparkSession, log: DataFrame, store: IncrementalStore, low
     seen = max((r.m for r in per_date if r.m is not None), default=None)
     batch = batch.select(*STORED_BATTLES.fieldNames())
     stored = store.battles(spark, dates, runs)
-    fresh = batch if stored is None else batch.join(
-        stored.select("battle_date", "battle_id"), ["battle_date", "battle_id"], "left_anti"
-    )
-    write_by_date(fresh, store.battles_dir(run))
+    changed_battles(batch, stored).write.mode("overwrite").parquet(f"{target}/changes")
+    changes = spark.read.schema(CHANGES).parquet(f"{target}/changes")
+    write_by_date(changes.select(*STORED_BATTLES.fieldNames()), store.battles_dir(run))
     if with_stats:
-        fresh_stored = spark.read.schema(STORED_BATTLES).parquet(store.battles_dir(run))
-        delta = S.battle_sums(fresh_stored)
+        delta = S.battle_sums(changes)
         previous = store.sums(spark, runs)
-        (delta if previous is None else S.add_sums(previous, delta)).write.mode("overwrite").parquet(
-            f"{target}/sums"
-        )
+        if previous is not None:
+            replaced = S.battle_sums(changes.where("old_run is not null").select("old.*"))
+            delta = S.add_sums(previous, delta, S.negated_sums(replaced)).where("n > 0")
+        delta.write.mode("overwrite").parquet(f"{target}/sums")
         S.stats_from_sums(spark.read.parquet(f"{target}/sums")).write.mode("overwrite").parquet(
             f"{target}/card_stats"
         )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from deckscope.operators import battles as B
 from deckscope.operators import events as E
 from deckscope.operators import serving as V
+from deckscope.operators.catalog import card_names
 from deckscope.plans import jobs as J
 from deckscope.sources.files import save_table
 from deckscope.sources.inputs import DataDir
@@ -24,10 +25,7 @@ def _warehouse(spark: SparkSession, label: str) -> J.Warehouse:
 
 def battle_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw battle log as a typed battles table; a rerun replaces it."""
-    wh = _warehouse(spark, "battle-ingest")
-    log = DataDir(spark, data_dir).battle_log()
-    J.ingest_battles(log, wh)
-    return J.ingest_battles(log, wh)
+    return J.ingest_battles(DataDir(spark, data_dir).battle_log(), _warehouse(spark, "battle-ingest"))
 
 
 def orc_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +33,6 @@ def orc_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "orc-table")
     name = table_name("battles_orc")
     battles = B.battles_from_log(DataDir(spark, data_dir).battle_log())
-    save_table(battles, name, f"{root}/{name}", fmt="orc")
     return save_table(battles, name, f"{root}/{name}", fmt="orc")
 
 
@@ -85,9 +82,19 @@ def nightly_serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new serving snapshot beside the old one: fresh stats, relations and decks upserted."""
     d = DataDir(spark, data_dir)
     wh = _warehouse(spark, "nightly-serving")
-    stats = J.card_stats_pipeline(d.battle_log(), wh)
-    recs = J.recommend_from_events(spark.table(wh.card_events))
-    return J.publish_cells(J.nightly_cells(d.serving_cells(), stats, recs), f"{wh.root}/serving/snapshot-new")
+    return J.nightly_snapshot(d.battle_log(), d.serving_cells(), wh, f"{wh.root}/serving/snapshot-new")
+
+
+def stats_page_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 'stats' page request answered from the snapshot that a nightly run has just made current."""
+    d = DataDir(spark, data_dir)
+    wh = _warehouse(spark, "stats-pages")
+    snapshots = J.Snapshots(f"{wh.root}/serving")
+    target = snapshots.new_folder()
+    J.nightly_snapshot(d.battle_log(), d.serving_cells(), wh, target)
+    snapshots.make_current(spark, target)
+    requests = d.lookup_requests().where(F.col("page") == "stats")
+    return V.stats_pages(requests, V.decode_cells(snapshots.current(spark)), card_names(d.card_catalog()))
 
 
 def subset_card_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,12 +122,11 @@ def _two_windows(spark: SparkSession, data_dir: str, with_stats: bool, label: st
     cutoff = I.ingest_midpoint(log)
     I.run_window(spark, log, store, high=cutoff, with_stats=with_stats)
     I.run_window(spark, log, store, low=cutoff, with_stats=with_stats)
-    I.run_window(spark, log, store, low=cutoff, with_stats=with_stats)
     return store
 
 
 def battle_ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The battles table after merging two ingestion windows, the second one twice."""
+    """The battles table after merging two ingestion windows."""
     store = _two_windows(spark, data_dir, False, "battles-incremental")
     return store.battles(spark).select(*B.BATTLE_COLUMNS)
 

@@ -19,7 +19,7 @@ from deckscope.operators import events as E
 from deckscope.operators import relations as R
 from deckscope.operators import serving as V
 from deckscope.operators import stats as S
-from deckscope.sources.files import save_table
+from deckscope.sources.files import default_buckets, save_table
 from deckscope.workspace import table_name
 
 
@@ -39,6 +39,10 @@ class Warehouse:
         return cls(root, table_name("battles"), table_name("card_events"), table_name("card_stats"),
                    table_name("recommended_decks"))
 
+    @property
+    def totals(self) -> str:
+        return f"{self.root}/tables/card_totals"
+
     def path(self, table: str) -> str:
         return f"{self.root}/tables/{table}"
 
@@ -58,15 +62,19 @@ def write_card_events(battles: DataFrame, wh: Warehouse, buckets: int | None = N
     """Write the card events table bucketed by battle_id.
 
     Bucketing co-locates a battle's events, so regrouping them into decks
-    (as the recommender does) reads the table without a shuffle.
+    (as the recommender does) reads the table without a shuffle. Battles are
+    dealt to the buckets before they expand, so one row of each crosses the network.
     """
-    return save_table(E.card_events(battles), wh.card_events, wh.path(wh.card_events), fmt="orc",
+    buckets = buckets or default_buckets(battles.sparkSession)
+    return save_table(E.card_events(battles.repartition(buckets, "battle_id")), wh.card_events, wh.path(wh.card_events), fmt="orc",
                       bucket_by="battle_id", buckets=buckets)
 
 
 def write_card_stats(battles: DataFrame, wh: Warehouse) -> DataFrame:
-    """Compute and write the card statistics table from the battles table."""
-    return save_table(S.card_stats(battles), wh.card_stats, wh.path(wh.card_stats), fmt="parquet")
+    """Compute and write the card statistics table, and the totals behind it, from the battles table."""
+    S.battle_sums(battles).write.mode("overwrite").parquet(wh.totals)
+    totals = battles.sparkSession.read.parquet(wh.totals)
+    return save_table(S.stats_from_sums(totals), wh.card_stats, wh.path(wh.card_stats), fmt="parquet")
 
 
 def publish_cells(cells: DataFrame, target: str) -> DataFrame:
@@ -90,6 +98,44 @@ def recommend_from_events(events: DataFrame, k: int = R.RECOMMENDED_DECK_SIZE) -
     return R.recommended_decks(D.deck_card_pairs(decks), k)
 
 
+def recommend_from_totals(totals: DataFrame, k: int = R.RECOMMENDED_DECK_SIZE) -> DataFrame:
+    """Recommended decks from the pair counts that the statistics already hold."""
+    ranked = S.ranked_relations(totals.where(F.col("kind") == "synergy"), k)
+    return ranked.groupBy("card_id").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("rank", "other_id"))), lambda r: r["other_id"]).alias("recommended"))
+
+
+def nightly_snapshot(log: DataFrame, old_cells: DataFrame, wh: Warehouse, target: str) -> DataFrame:
+    """Raw log to the next serving snapshot, written at ``target``."""
+    stats = card_stats_pipeline(log, wh)
+    recommended = recommend_from_totals(log.sparkSession.read.parquet(wh.totals))
+    return publish_cells(nightly_cells(old_cells, stats, recommended), target)
+
+
+@dataclass(frozen=True)
+class Snapshots:
+    """Serving snapshots side by side below ``root``, and a pointer to the current one.
+
+    The pointer is a table to which each finished snapshot adds a row, so readers
+    see either the old snapshot or the new one, whole.
+    """
+
+    root: str
+
+    def new_folder(self) -> str:
+        return f"{self.root}/{table_name('snapshot')}"
+
+    def make_current(self, spark: SparkSession, snapshot: str) -> None:
+        """Point readers to ``snapshot``, which must be written completely."""
+        row = spark.range(1).select(F.current_timestamp().alias("since"), F.lit(snapshot).alias("snapshot"))
+        row.write.mode("append").parquet(f"{self.root}/current")
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The cells of the current snapshot."""
+        pointer = spark.read.parquet(f"{self.root}/current")
+        return spark.read.parquet(pointer.agg(F.max_by("snapshot", "since")).first()[0])
+
+
 def deck_recommend_pipeline(spark: SparkSession, wh: Warehouse, old_cells: DataFrame,
                             snapshot: str, overwrite: bool = False) -> DataFrame:
     """Read the card events table by name, write sorted recommendations, upsert rec:deck1 cells.

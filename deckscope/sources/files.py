@@ -78,6 +78,12 @@ def read_catalog_json_array(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def default_buckets(spark: SparkSession) -> int:
+    """One bucket for each shuffle partition, as far as a table may have that many."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+               int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets", "100000")))
+
+
 def save_table(df: DataFrame, name: str, path: str, fmt: str = "orc",
                partition_by: list[str] | None = None, bucket_by: str | None = None,
                buckets: int | None = None) -> DataFrame:
@@ -90,10 +96,7 @@ def save_table(df: DataFrame, name: str, path: str, fmt: str = "orc",
     """
     writer_df = df
     if bucket_by is not None:
-        # a table may have fewer buckets than a shuffle has partitions
-        conf = df.sparkSession.conf
-        buckets = buckets or min(int(conf.get("spark.sql.shuffle.partitions")),
-                                 int(conf.get("spark.sql.sources.bucketing.maxBuckets", "100000")))
+        buckets = buckets or default_buckets(df.sparkSession)
         writer_df = df.repartition(buckets, bucket_by)
     writer = writer_df.write.format(fmt).mode("overwrite").option("path", path)
     if partition_by:

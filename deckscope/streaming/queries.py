@@ -90,6 +90,21 @@ def match_stream_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/lines")
 
 
+def match_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted match results of the stream, each once however often it was delivered.
+
+    The stream stores accepted events in a folder for each batch, which a replay
+    overwrites; results are folded over all of them, so a restart forgets none.
+    """
+    out = new_run_dir(spark, "match-results")
+    events, handle = MS.validation_plan(read_messages(spark, table_source(data_dir), None),
+                                        DataDir(spark, data_dir).card_catalog(), MS.split_validated(out))
+    _live_then_restart(lambda trigger: MS.run_batches(events, handle, f"{out}/checkpoint", trigger))
+    results = M.distinct_results(MS.read_batches(spark, f"{out}/accepted", VALIDATED_SCHEMA))
+    results.write.parquet(f"{out}/results")
+    return spark.read.parquet(f"{out}/results")
+
+
 def match_stream_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed events with their reject reason; accepted and rejected go to separate folders."""
     d = DataDir(spark, data_dir)

@@ -1,11 +1,13 @@
 """Table-writing jobs: reruns, round trips, incremental windows, publishing."""
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
 
 from deckscope.operators import battles as B
 from deckscope.operators import serving as V
+from deckscope.operators.trends import new_card_adoption
 from deckscope.plans import battle_queries as BQ
 from deckscope.plans import incremental as I
 from deckscope.plans import job_queries as Q
@@ -13,7 +15,7 @@ from deckscope.plans import jobs as J
 from deckscope.sources.files import BattleColumns, read_battles_csv, read_catalog_json_array, save_table
 from deckscope.sources.inputs import DataDir
 from deckscope.workspace import new_run_dir, table_name
-from tests.builders import GOLDEN, battle_log
+from tests.builders import GOLDEN, T0, battle_log, battle_row
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -73,6 +75,65 @@ def test_compaction_keeps_battles_and_totals(spark, sf001):
     assert_same_rows(spark_rows(store.card_stats(spark)), spark_rows(BQ.S.card_stats(full)))
 
 
+def test_late_copy_fills_gaps_of_a_stored_battle(spark):
+    # Made up for the test: the first copy of battle 4 misses a winning card and the loser's elixir.
+    first = battle_row(4, [1, 2, 3, 4, 5, 6, 7], 3.0, [9, 10, 11, 12, 13, 14, 15, 16], None)
+    late = battle_row(4, [1, 2, 3, 4, 5, 6, 7, 8], 3.0, [9, 10, 11, 12, 13, 14, 15, 16], 4.0, ingested=T0 + dt.timedelta(days=2))
+    store = I.IncrementalStore(new_run_dir(spark, "t-late-copy"))
+    day = T0 + dt.timedelta(days=1)
+    log = battle_log(spark, [*GOLDEN, first, late])
+    I.run_window(spark, log, store, high=day)
+    I.run_window(spark, log, store, low=day)
+    I.run_window(spark, log, store, low=day)
+    full = B.battles_from_log(log)
+    for _ in range(2):
+        assert_same_rows(spark_rows(store.battles(spark).select(*B.BATTLE_COLUMNS)), spark_rows(full))
+        assert_same_rows(spark_rows(store.card_stats(spark)), spark_rows(BQ.S.card_stats(full)))
+        I.compact(spark, store)
+
+
+def test_readers_follow_the_pointer(spark):
+    snapshots = J.Snapshots(new_run_dir(spark, "t-pointer"))
+    for value in ("old", "new"):
+        target = snapshots.new_folder()
+        J.publish_cells(spark.createDataFrame([("1", value)], "row_key string, value string"), target)
+        if value == "old":
+            snapshots.make_current(spark, target)
+    assert snapshots.current(spark).first()["value"] == "old"
+    snapshots.make_current(spark, target)
+    assert snapshots.current(spark).first()["value"] == "new"
+
+
+def test_totals_recommend_the_same_decks(spark, sf001):
+    totals = BQ.S.battle_sums(BQ._battles(spark, sf001))
+    assert_same_rows(spark_rows(J.recommend_from_totals(totals)), spark_rows(BQ.recommended_decks(spark, sf001)))
+
+
+def test_stats_pages(spark, sf001):
+    pages = Q.stats_page_job(spark, sf001).collect()
+    stats = {str(r.card_id): r for r in BQ.card_stats_assemble(spark, sf001).collect()}
+    asked = DataDir(spark, sf001).lookup_requests().where("page = 'stats'").count()
+    assert len(pages) == asked
+    for r in pages:
+        assert (r.status == "missing_id") == (not r.card_id)
+        if r.card_id in stats:
+            assert r.status == "ok" and r.usage == stats[r.card_id].total_appearances and len(r.partners) <= 3
+
+
+def test_new_card_adoption_by_hand(spark):
+    # Made up for the test: card 8 comes out an hour after noon, between the second and third battle.
+    released = T0 + dt.timedelta(minutes=60)
+    log = battle_log(spark, [
+        battle_row(1, [1, 2], 3.0, [8], 3.0, time=T0),
+        battle_row(2, [8, 8, None], 3.0, [8], 3.0, time=released),
+        battle_row(3, [1], 3.0, [8], 3.0, time=released + dt.timedelta(hours=23)),
+        battle_row(4, [1], 3.0, [2], 3.0, time=released + dt.timedelta(hours=24))])
+    catalog = spark.createDataFrame([(8, T0, T0), (8, released, released), (1, T0 - dt.timedelta(days=9), T0)],
+                                    "card_id int, released_at timestamp, updated_at timestamp")
+    rows = sorted(map(tuple, new_card_adoption(B.battles_from_log(log), catalog).collect()))
+    assert rows == [(8, 0, 2, 3, 1, 0.75, 1 / 3), (8, 1, 1, 0, 0, 0.0, None)]
+
+
 def test_compaction_of_an_empty_store(spark):
     assert I.compact(spark, I.IncrementalStore(new_run_dir(spark, "t-compact-empty"))) is None
 

@@ -1,6 +1,7 @@
 """Stream jobs: restart safety, stream equals batch, replay-safe snapshots."""
 
 import time
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -180,3 +181,14 @@ def test_stream_validation_with_large_catalog_joins_per_batch(spark, sf001):
     cols = ["msg_offset", "matches", "wins", "player_cards", "opponent_cards", "reject_reason"]
     assert_same_rows(spark_rows(got.select(cols)), spark_rows(batch.select(cols)))
     assert got.where("reject_reason = 'unknown_card'").count() > 0
+
+
+def test_results_delivered_twice_stand_once(spark, sf001):
+    deliveries = defaultdict(list)
+    accepted = SQ.match_stream_validate(spark, sf001).where("reject_reason is null").select("msg_offset")
+    for r in SQ.match_stream_parse(spark, sf001).join(accepted, "msg_offset").collect():
+        result = (r.timestamp, r.matches, r.wins, tuple(r.player_cards), tuple(r.opponent_cards))
+        deliveries[result if r.timestamp is not None else r.msg_offset].append(r.msg_offset)
+    got = {r.msg_offset: r.deliveries for r in SQ.match_results_job(spark, sf001).collect()}
+    assert got == {min(found): len(found) for found in deliveries.values()}
+    assert max(got.values()) > 1
