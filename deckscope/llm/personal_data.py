@@ -3,7 +3,7 @@
 Email and IP addresses, card and phone numbers are found by pattern. A word
 that stands near such a value also reveals it when the corpus shows the word
 mostly together with that value: knowing the word then discloses most of the
-value's information. Those words are masked too.
+value's information. Those words are masked too, wherever they occur.
 
 Null text counts as empty. Spans are in code points, end exclusive. Copies of a
 text count once as evidence, so a value that is only copied discloses nothing
@@ -12,6 +12,8 @@ new. Only built-in expressions are used; no text leaves its row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +36,8 @@ CONTEXT = 48
 SPAN = "struct<start:int,end:int,value:string>"
 
 
-def spans(text: Column, pattern: str) -> Column:
-    """All matches of ``pattern`` with their places, by cutting the text at the matches.
+def spans(text: Column, pattern: str, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """All matches of ``pattern`` with their places, or those that are ``wanted``, by cutting the text at the matches.
 
     The text is the gaps between matches plus the matches, so running lengths give the places.
     """
@@ -46,8 +48,10 @@ def spans(text: Column, pattern: str) -> Column:
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["hit"])
-        return F.struct(end.alias("at"), F.array_append(state["found"], F.struct(
-            start.alias("start"), end.alias("end"), pair["hit"].alias("value"))).alias("found"))
+        more = F.array_append(state["found"], F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("value")))
+        if wanted:
+            more = F.when(wanted(pair["hit"]), more).otherwise(state["found"])
+        return F.struct(end.alias("at"), more.alias("found"))
 
     return F.when(F.regexp_like(text, F.lit(pattern)),
                   F.aggregate(F.filter(pairs, lambda p: p["hit"].isNotNull()), empty, step, lambda s: s["found"])
@@ -94,19 +98,24 @@ def find_values(docs: DataFrame) -> DataFrame:
 
 
 def _nearby_words(found: DataFrame) -> DataFrame:
-    """``doc_id``, ``value``, ``context``, ``term``, ``start``, ``end``: words close to each value."""
-    each = found.select("doc_id", "text", F.explode(F.concat(*KINDS)).alias("s"))
+    """``value``, ``context``, ``term``: words close to each value."""
+    each = found.select("text", F.explode(F.concat(*KINDS)).alias("s"))
     first = F.greatest(F.col("s.start") - CONTEXT, F.lit(0))
-    cut = each.select("doc_id", F.col("s.value").alias("value"), F.col("s.start").alias("from"),
+    cut = each.select(F.col("s.value").alias("value"), F.col("s.start").alias("from"),
                       F.col("s.end").alias("to"), first.alias("first"),
                       F.substring("text", first + 1, F.col("s.end") + CONTEXT - first).alias("context"))
-    words = cut.select("doc_id", "value", "from", "to", "first", "context",
+    words = cut.select("value", "from", "to", "first", "context",
                        F.explode(spans(F.col("context"), WORD)).alias("w"))
     start, end = F.col("first") + F.col("w.start"), F.col("first") + F.col("w.end")
     whole = ((F.col("w.start") > 0) | (F.col("first") == 0)) & (F.col("w.end") < F.length("context"))
     return (words.where(whole & ((end <= F.col("from")) | (start >= F.col("to"))))
-            .select("doc_id", "value", F.xxhash64("context").alias("context"), F.lower("w.value").alias("term"),
-                    start.alias("start"), end.alias("end")))
+            .select("value", F.xxhash64("context").alias("context"), F.lower("w.value").alias("term")))
+
+
+def _different_words() -> Column:
+    """The words of ``text`` in lower case, each once."""
+    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0))
+    return F.array_distinct(F.transform(words, F.lower))
 
 
 def revealing_terms(docs: DataFrame, near: DataFrame, min_contexts: int = 3, disclosure: float = 0.5) -> DataFrame:
@@ -119,23 +128,28 @@ def revealing_terms(docs: DataFrame, near: DataFrame, min_contexts: int = 3, dis
     together = (near.groupBy("value", "term").agg(F.countDistinct("context").alias("both"))
                 .where(F.col("both") >= min_contexts))
     together = stored(together, "revealing-candidates")
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), F.lit(0)))).alias("term"))
+    words = docs.select(F.explode(_different_words()).alias("term"))
     # counted before the join, so that common words are combined where they are read
     usage = words.groupBy("term").agg(F.count("*").alias("n"))
     return together.join(usage, "term").where(F.col("both") >= disclosure * F.col("n")).select("value", "term")
 
 
+def find_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``doc_id``, ``terms``: every place of each ``term`` in the whole texts, for documents that hold one."""
+    words = docs.select("doc_id", F.explode(_different_words()).alias("term"))
+    held = words.join(terms, "term", "left_semi").groupBy("doc_id").agg(F.collect_set("term").alias("held"))
+    places = spans(F.col("text"), WORD, lambda word: F.array_contains("held", F.lower(word)))
+    return docs.select("doc_id", "text").join(held, "doc_id").select("doc_id", F.transform(places, lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), F.lower(s["value"]).alias("value"))).alias("terms"))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id``, a span array for each kind, and ``terms``: spans of words that reveal a value."""
     found = find_values(docs)
     hits = stored(found.withColumn("text", F.when(F.size(F.concat(*KINDS)) > 0, F.col("text"))), "personal-values")
     near = stored(_nearby_words(hits.where("text is not null")), "personal-context")
-    terms = (near.join(revealing_terms(docs, near), ["value", "term"], "left_semi")
-             .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(
-                 F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"),
-                 F.col("term").alias("value")))).alias("terms")))
-    return hits.drop("text").join(terms, "doc_id", "left").withColumn(
+    revealing = stored(revealing_terms(docs, near).select("term").distinct(), "revealing-terms")
+    return hits.drop("text").join(find_terms(docs, revealing), "doc_id", "left").withColumn(
         "terms", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")))
 
 
@@ -149,7 +163,8 @@ def mask_personal_data(docs: DataFrame, found: DataFrame) -> DataFrame:
     tagged = docs.join(found.select(F.col("doc_id").alias("_found_id"), marks.alias("_marks")),
                        F.col("doc_id") == F.col("_found_id"), "left")
     text = F.col("text")
-    masked = F.aggregate("_marks", begin, lambda s, m: F.when(m["start"] < s["at"], s).otherwise(F.struct(
+    # a mark that begins inside the one before it still hides what lies beyond that one
+    masked = F.aggregate("_marks", begin, lambda s, m: F.when(m["end"] <= s["at"], s).otherwise(F.struct(
         m["end"].alias("at"),
         F.concat(s["out"], F.substring(text, s["at"] + 1, m["start"] - s["at"]), m["label"]).alias("out"))),
         lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))

@@ -71,6 +71,15 @@ def test_personal_data_equals_plain_search(spark):
     assert {r.doc_id: r.text for r in masked.collect()}[len(ODD) + 3] == "🙂 [email]"
 
 
+def test_revealing_terms_are_masked_in_every_text(spark):
+    texts = [*[f"{w} zorblax ann@x.org" for w in ("one", "two", "three")], "far " * 30 + "Zorblax, zorblax@y.org zorblaxes", "no value: zorblax"]
+    found = personal_data.find_personal_data(frame(spark, texts))
+    got = {r.doc_id: [(s.start, s.end) for s in r.terms] for r in found.collect()}
+    assert got == {i: [m.span() for m in re.finditer(r"(?i)\bzorblax\b", t)] for i, t in enumerate(texts)}
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(frame(spark, texts), found).collect()}
+    assert masked[0] == "one  [email]" and masked[3] == "far " * 30 + ", [email] zorblaxes" and masked[4] == "no value: "
+
+
 def test_secrets_by_pattern_and_by_learned_format(spark):
     keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(60)]
     texts = [*ODD, *[f'the token = "{k}" is here' for k in keys], "Password: abc12 secret=abcdef", "AKIA" + "A1" * 8,
