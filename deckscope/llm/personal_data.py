@@ -98,18 +98,18 @@ def find_values(docs: DataFrame) -> DataFrame:
 
 
 def _nearby_words(found: DataFrame) -> DataFrame:
-    """``value``, ``context``, ``term``: words close to each value."""
-    each = found.select("text", F.explode(F.concat(*KINDS)).alias("s"))
+    """``value``, ``source``, ``context``, ``term``: words close to each value, with hashes of the text and the part around."""
+    each = found.select("text", F.xxhash64("text").alias("source"), F.explode(F.concat(*KINDS)).alias("s"))
     first = F.greatest(F.col("s.start") - CONTEXT, F.lit(0))
-    cut = each.select(F.col("s.value").alias("value"), F.col("s.start").alias("from"),
+    cut = each.select("source", F.col("s.value").alias("value"), F.col("s.start").alias("from"),
                       F.col("s.end").alias("to"), first.alias("first"),
                       F.substring("text", first + 1, F.col("s.end") + CONTEXT - first).alias("context"))
-    words = cut.select("value", "from", "to", "first", "context",
+    words = cut.select("source", "value", "from", "to", "first", "context",
                        F.explode(spans(F.col("context"), WORD)).alias("w"))
     start, end = F.col("first") + F.col("w.start"), F.col("first") + F.col("w.end")
     whole = ((F.col("w.start") > 0) | (F.col("first") == 0)) & (F.col("w.end") < F.length("context"))
     return (words.where(whole & ((end <= F.col("from")) | (start >= F.col("to"))))
-            .select("value", F.xxhash64("context").alias("context"), F.lower("w.value").alias("term")))
+            .select("value", "source", F.xxhash64("context").alias("context"), F.lower("w.value").alias("term")))
 
 
 def _different_words() -> Column:
@@ -121,14 +121,15 @@ def _different_words() -> Column:
 def revealing_terms(docs: DataFrame, near: DataFrame, min_contexts: int = 3, disclosure: float = 0.5) -> DataFrame:
     """``value``, ``term`` pairs where the term gives the value away.
 
-    P(value | term) is estimated from the documents: different contexts with both, over
-    all documents with the term. Its logarithm is the pointwise mutual information less
+    P(value | term) is estimated from the different texts: those with both, or the different
+    contexts with both if these are more, over all with the term. Its logarithm is the pointwise mutual information less
     the value's own information, so the threshold asks how much of the value is disclosed.
     """
-    together = (near.groupBy("value", "term").agg(F.countDistinct("context").alias("both"))
-                .where(F.col("both") >= min_contexts))
+    together = (near.groupBy("value", "term").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("source").alias("sources"))
+                .where(F.col("contexts") >= min_contexts)
+                .select("value", "term", F.greatest("contexts", "sources").alias("both")))
     together = stored(together, "revealing-candidates")
-    words = docs.select(F.explode(_different_words()).alias("term"))
+    words = docs.select("text").distinct().select(F.explode(_different_words()).alias("term"))
     # counted before the join, so that common words are combined where they are read
     usage = words.groupBy("term").agg(F.count("*").alias("n"))
     return together.join(usage, "term").where(F.col("both") >= disclosure * F.col("n")).select("value", "term")

@@ -80,6 +80,13 @@ def test_revealing_terms_are_masked_in_every_text(spark):
     assert masked[0] == "one  [email]" and masked[3] == "far " * 30 + ", [email] zorblaxes" and masked[4] == "no value: "
 
 
+def test_copies_of_a_text_hide_no_revealing_term(spark):
+    text = (" far" * 20).join(f"{w} zorblax ann@x.org" for w in ("one", "two", "three"))
+    for texts in ([text] * 9, [f"{text}{' far' * 20} {i}" for i in range(9)]):
+        found = personal_data.find_personal_data(frame(spark, texts)).collect()
+        assert [[s.value for s in r.terms] for r in found] == [["zorblax"] * 3] * 9
+
+
 def test_secrets_by_pattern_and_by_learned_format(spark):
     keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(60)]
     texts = [*ODD, *[f'the token = "{k}" is here' for k in keys], "Password: abc12 secret=abcdef", "AKIA" + "A1" * 8,
