@@ -7,9 +7,12 @@ subsequence of the two shingle sequences over all shingles of both, so moved tex
 counts less than kept text; 0.8 or more makes a link. Classes are the connected
 components of the links.
 
-Equal texts are one candidate. Within a group that shares a sketch, texts are compared
-with a leader and not with each other: first the text with the most company, which in
-a group of edited copies is the original, then the text nearest to the leader before.
+Equal texts are one candidate. Within a group that shares a sketch, texts are first
+compared with a few leaders: the text with the most company, which in a group of edited
+copies is the original, then such a text among those linked to no leader yet. Then texts
+are compared with each other, save where the leaders settle the matter: two texts linked
+to one leader are in one class, and as one minus the similarity is a metric, a text less
+than 0.6 similar to a leader is linked to none of the texts linked to that leader.
 
 Null text counts as empty. Texts of fewer than five words are only duplicates of equal
 texts. Every ``doc_id`` should occur once; repeated rows fall in one class.
@@ -26,10 +29,12 @@ from pyspark.sql import functions as F
 
 from deckscope.llm.components import components
 from deckscope.llm.storage import read_table, stored
-from deckscope.llm.words import labelled, mix, shingles, word_hashes
+from deckscope.llm.words import SHINGLE, labelled, mix, shingles, word_hashes
 
 SKETCHES = 12
 SIMILARITY = 0.8
+#: A text linked to a text that is linked to a leader is at least so similar to the leader.
+CLOSE = 2 * SIMILARITY - 1 - 1e-9
 ROUNDS = 3
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, (2, SKETCHES), dtype=np.uint64)
 
@@ -92,8 +97,8 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
         sketch, "doc_id long, digest binary, sketches array<long>")
 
 
-def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``pairs`` of ``doc`` and ``leader`` with the ``similarity`` of their texts."""
+def compare(pairs: DataFrame, texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """``pairs`` of ``doc`` and ``leader`` with the ``similarity`` of their texts, or 0 where it is below ``least``."""
     def align(batches):
         known: dict[bytes, np.ndarray] = {}
 
@@ -105,7 +110,7 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             return known[text]
 
         for batch in batches:
-            found = [similarity(labelled(shingles(word_hashes(a.as_buffer().to_pybytes())[0])), sequence(b.as_buffer().to_pybytes()))
+            found = [similarity(labelled(shingles(word_hashes(a.as_buffer().to_pybytes())[0])), sequence(b.as_buffer().to_pybytes()), least)
                      for a, b in zip(batch.column(2), batch.column(3), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.float64())],
                                              ["doc", "leader", "similarity"])
@@ -125,22 +130,52 @@ def link_texts(docs: DataFrame, representatives: DataFrame, rounds: int = ROUNDS
     members = stored(members.select("key", "doc").join(rank, "doc"), "sketch-groups")
     wanted = members.select(F.col("doc").alias("_wanted")).distinct()
     texts = stored(docs.join(wanted, F.col("doc_id") == F.col("_wanted"), "left_semi")
-                   .select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text")), "candidate-texts")
-    links, open_members = None, members.withColumn("near", F.lit(0.0))
+                   .select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+                   .withColumn("words", F.size(F.regexp_extract_all(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]++"), F.lit(0)))),
+                   "candidate-texts")
+    links, open_members = None, members.withColumn("near", F.array().cast("array<double>"))
     for _ in range(rounds):
-        leaders = open_members.groupBy("key").agg(F.max_by("doc", F.struct("near", "rank", -F.col("doc"))).alias("leader"))
-        led = stored(open_members.drop("near").join(leaders, "key").where("doc <> leader"), "sketch-leaders")
-        compared = stored(compare(led.select("doc", "leader").distinct(), texts), "compared-texts")
+        free = open_members.where(~F.exists("near", lambda s: s >= SIMILARITY))
+        leaders = free.groupBy("key").agg(F.max_by("doc", F.struct("rank", -F.col("doc"))).alias("leader"))
+        led = stored(open_members.join(leaders, "key", "left"), "sketch-leaders")
+        compared = stored(compare(led.where("doc <> leader").select("doc", "leader").distinct(), texts, CLOSE), "compared-texts")
         found = compared.where(F.col("similarity") >= SIMILARITY).select("doc", "leader")
         links = found if links is None else links.union(found)
-        # groups go on while a text is linked to none of their leaders
-        judged = led.join(compared, ["doc", "leader"]).select("key", "doc", "rank", F.col("similarity").alias("near"))
-        unsettled = judged.groupBy("key").agg(F.min("near").alias("least"), F.count("*").alias("left")).where(
-            (F.col("least") < SIMILARITY) & (F.col("left") > 1)).select("key")
+        near = F.when(F.col("doc") == F.col("leader"), 1.0).otherwise(F.coalesce("similarity", F.lit(0.0)))
+        judged = led.join(compared, ["doc", "leader"], "left").select("key", "doc", "rank", F.array_append("near", near).alias("near"))
+        # groups go on while a text is not linked to their leader
+        unsettled = judged.groupBy("key").agg(F.min(F.element_at("near", -1)).alias("least"), F.count("*").alias("size")).where(
+            (F.col("least") < SIMILARITY) & (F.col("size") > 2)).select("key")
         open_members = stored(judged.join(unsettled, "key"), "open-sketch-groups")
         if open_members.isEmpty():
-            break
-    return links
+            return links
+    # texts that the links so far connect, also through other groups, need no comparison
+    classes = components(links).select(F.col("node").alias("doc"), "component")
+    open_members = stored(open_members.join(classes, "doc", "left").withColumn("class", F.coalesce("component", "doc")), "open-classes")
+    mixed = open_members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("key")
+    open_members = open_members.join(mixed, "key").join(texts.select(F.col("doc_id").alias("doc"), "words"), "doc")
+    rest = stored(unsettled_pairs(open_members, rounds), "unsettled-pairs")
+    return links.union(compare(rest, texts).where(F.col("similarity") >= SIMILARITY).select("doc", "leader"))
+
+
+def unsettled_pairs(members: DataFrame, rounds: int) -> DataFrame:
+    """``doc``, ``leader`` pairs of a group that may be similar and that are not in one ``class`` yet.
+
+    ``near`` has a member's similarity to each leader. Its home is the first leader it is linked to, or 0.
+    """
+    linked = F.transform("near", lambda s: s >= SIMILARITY)
+    members = members.withColumn("home", F.array_position(linked, True).cast("int"))
+    home = F.col("home")
+    reach = F.filter(F.sequence(F.lit(0), F.lit(rounds)), lambda i: F.when(i == 0, home == 0).otherwise(
+        ((home == 0) | (i < home)) & (F.element_at("near", F.greatest(i, F.lit(1))) > 0)))
+    one = members.select(
+        "key", "doc", "words", "class", F.col("home").alias("own"), F.explode(reach).alias("home"))
+    other = members.select("key", "home", F.col("doc").alias("leader"), F.col("words").alias("leader_words"),
+                           F.col("class").alias("leader_class"), "near")
+    shorter, longer = F.least("words", "leader_words") - SHINGLE + 1, F.greatest("words", "leader_words") - SHINGLE + 1
+    return one.join(other, ["key", "home"]).where(
+        (F.col("class") != F.col("leader_class")) & ((F.col("home") > 0) | (F.col("doc") < F.col("leader"))) & (shorter >= SIMILARITY * longer - 1e-6)
+        & ((F.col("own") == 0) | (F.element_at("near", F.greatest("own", F.lit(1))) > 0))).select("doc", "leader").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from deckscope.llm import byte_bpe, near_duplicates, packing, passages, personal_data, quality_rules, secrets
+from deckscope.llm.components import components
 from deckscope.llm.words import labelled, shingles, word_hashes
 
 SCHEMA = "doc_id long, text string, digest string, found string"
@@ -150,6 +151,27 @@ def test_near_duplicates_share_a_class(spark):
     assert near_duplicates.near_duplicate_classes(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_every_similar_pair_of_a_sketch_group_is_connected(spark):
+    texts = []
+    for family in range(7):
+        # families share their first half; each is a chain whose ends are not similar to each other
+        words = (prose(20, 100) + " " + prose(21 + family, 60)).split()
+        for k in range(6):
+            words[100 + 9 * k:104 + 9 * k] = [f"new{family}x{k}x{i}" for i in range(4)]
+            texts.append(" ".join(words))
+    docs = frame(spark, texts)
+    one_group = docs.selectExpr("doc_id", "array(1L) as sketches")
+    got = {r.node: r.component for r in components(near_duplicates.link_texts(docs, one_group)).collect()}
+    values = [labelled(shingles(word_hashes(t.encode())[0])) for t in texts]
+    label = list(range(len(texts)))
+    for i, a in enumerate(values):
+        for j, b in enumerate(values[:i]):
+            if near_duplicates.similarity(a, b):
+                label = [min(label[i], label[j]) if x in (label[i], label[j]) else x for x in label]
+    assert 1 < len(set(label)) < len(texts)
+    assert [got.get(i, i) for i in range(len(texts))] == label
+
+
 def test_similarity_keeps_order():
     a, b = prose(8, 100).split(), prose(9, 100).split()
     one, moved = (labelled(shingles(word_hashes(" ".join(x).encode())[0])) for x in (a + b, b + a))
