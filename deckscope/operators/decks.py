@@ -77,6 +77,31 @@ def opposing_card_pairs(battles: DataFrame, deck_size: int = DECK_SIZE) -> DataF
     )
 
 
+def played_decks(battles: DataFrame, deck_size: int = DECK_SIZE) -> DataFrame:
+    """(cards, decks, wins): how often each complete deck was played and won, both sides counted.
+
+    ``cards`` is ascending, so slot order makes no difference. Equal decks are summed
+    map-side; work on decks starts from this table, one row per different deck.
+    """
+    sides = F.array(
+        F.struct(deck_set(F.col("winner_cards")).alias("cards"), F.lit(1).alias("won")),
+        F.struct(deck_set(F.col("loser_cards")).alias("cards"), F.lit(0).alias("won")),
+    )
+    return (
+        battles.select(F.inline(sides))
+        .where(F.size("cards") == F.lit(deck_size))
+        .groupBy("cards")
+        .agg(F.count("*").alias("decks"), F.sum("won").cast("long").alias("wins"))
+    )
+
+
+def complete_battles(battles: DataFrame, deck_size: int = DECK_SIZE) -> DataFrame:
+    """(winner_deck, loser_deck), both ascending, of the battles whose two decks are complete."""
+    return battles.select(
+        deck_set(F.col("winner_cards")).alias("winner_deck"), deck_set(F.col("loser_cards")).alias("loser_deck")
+    ).where((F.size("winner_deck") == deck_size) & (F.size("loser_deck") == deck_size))
+
+
 def deck_stats(battles: DataFrame, deck_size: int = DECK_SIZE) -> DataFrame:
     """(deck, appearances, wins, win_rate, avg_elixir) for every complete deck, both sides.
 

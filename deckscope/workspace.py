@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -49,3 +49,14 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def table_name(label: str) -> str:
     """A catalog-safe table name that no other run uses."""
     return f"{label}_{uuid.uuid4().hex[:10]}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once below the shared folder and read back.
+
+    Loops that go over the same rows again start from these files: a lost executor
+    costs the tasks it ran, and Spark knows the size of what it reads.
+    """
+    path = f"{new_run_dir(df.sparkSession, label)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
