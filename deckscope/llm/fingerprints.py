@@ -68,28 +68,29 @@ def read(text: str) -> np.ndarray:
     return np.frombuffer(b64decode(text), "<u2").astype(np.uint16)
 
 
-def _added(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
-    return T.StructType([*df.schema.fields, T.StructField(name, kind)])
+def _added(df: DataFrame, columns: dict[str, T.DataType]) -> T.StructType:
+    return T.StructType([*df.schema.fields, *[T.StructField(*c) for c in columns.items()]])
 
 
 def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
     """``docs`` with the fingerprint of column ``text`` added as ``name``, which must be new."""
     def judge(batches):
         for batch in batches:
-            found = [write(fingerprint(t.as_buffer().to_pybytes())) for t in batch.column(batch.num_columns - 1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.string())], [*batch.schema.names[:-1], name])
+            # a text's bytes are read where Arrow keeps them
+            found = [write(fingerprint(t.as_buffer().to_pybytes() if t.is_valid else b"")) for t in batch.column(text)]
+            yield batch.append_column(name, pa.array(found, pa.string()))
 
-    # the text travels a second time as bytes, which Arrow hands over without decoding
-    whole = docs.withColumn(name, F.coalesce(text, F.lit("")).cast("binary"))
-    return whole.mapInArrow(judge, _added(docs, name, T.StringType()))
+    return docs.mapInArrow(judge, _added(docs, {name: T.StringType()}))
 
 
-def with_likeness(pairs: DataFrame, one: str, other: str, name: str) -> DataFrame:
-    """``pairs`` with the likeness of two fingerprint columns added as ``name``; null where one is null."""
+def with_likeness(pairs: DataFrame, **compared: tuple[str, str]) -> DataFrame:
+    """``pairs`` with the likeness of two fingerprint columns under each given name; null where one is null."""
     def judge(batches):
         for batch in batches:
-            both = zip(batch.column(one).to_pylist(), batch.column(other).to_pylist(), strict=True)
-            found = [None if a is None or b is None else likeness(read(a), read(b)) for a, b in both]
-            yield batch.append_column(name, pa.array(found, pa.float64()))
+            for name, columns in compared.items():
+                both = zip(*(batch.column(c).to_pylist() for c in columns), strict=True)
+                found = [None if a is None or b is None else likeness(read(a), read(b)) for a, b in both]
+                batch = batch.append_column(name, pa.array(found, pa.float64()))
+            yield batch
 
-    return pairs.mapInArrow(judge, _added(pairs, name, T.DoubleType()))
+    return pairs.mapInArrow(judge, _added(pairs, dict.fromkeys(compared, T.DoubleType())))

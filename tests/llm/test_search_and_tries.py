@@ -41,7 +41,7 @@ def test_likeness_is_the_share_of_common_text(spark):
     assert found[0].fingerprint == found[1].fingerprint and len({r.fingerprint for r in found}) == len(ODD) - 1 + len(texts)
     assert [r.score for r in found] == ["x"] * len(found)
     pairs = spark.createDataFrame([(found[0].fingerprint, None), (found[4].fingerprint, found[0].fingerprint)], "a string, b string")
-    assert [r.near for r in fp.with_likeness(pairs, "a", "b", "near").collect()] == [None, 0.0]
+    assert [r.near for r in fp.with_likeness(pairs, near=("a", "b")).collect()] == [None, 0.0]
     assert fp.with_fingerprint(docs(spark, [])).count() == 0
 
 
