@@ -30,7 +30,7 @@ PATTERNS = {
 }
 #: A character without which a pattern cannot match.
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
-OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 WORD = r"[\p{L}\p{N}_]{4,}+"
 CONTEXT = 48
 SPAN = "struct<start:int,end:int,value:string>"

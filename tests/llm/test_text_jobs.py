@@ -189,3 +189,22 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
         start, end = map(int, got[i].removed.split(":"))
         assert texts[i][start:end] == passage and got[i].text == texts[i][:start] + texts[i][end:]
     assert got[n].digest is None and got[n].found == "x"
+
+
+def test_addresses_and_card_numbers_equal_plain_search(spark):
+    """Made-up addresses with every kind of part, and digit runs of which some pass the card check."""
+    rng = np.random.default_rng(12)
+    parts = ["0", "00", "1", "10", "099", "127", "199", "249", "255", "256", "0256", "300", "1000", "000000"]
+    addresses = [".".join(rng.choice(parts, 4)) for _ in range(400)] + ["10.0.0.1", "127.0.0.1", "192.168.0.1", "0.0.0.0", "8.8.8.8"]
+    cards = ["".join(map(str, rng.integers(0, 10, rng.integers(14, 21)))) for _ in range(400)]
+
+    def passes(digits):
+        twice = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return 16 <= len(digits) <= 19 and sum(n - 9 * (n > 9) for n in twice) % 10 == 0
+
+    got = personal_data.find_personal_data(frame(spark, [*(f"at {a} now" for a in addresses), *cards])).collect()
+    found = {r.doc_id: r for r in got}
+    for i, address in enumerate(addresses):
+        assert bool(found[i].ip) == all(int(p) < 256 for p in address.split(".")), address
+    for i, card in enumerate(cards, len(addresses)):
+        assert bool(found[i].card) == passes(card), card
