@@ -16,6 +16,7 @@ from deckscope.operators.battles import battles_from_log
 from deckscope.sources.inputs import DataDir
 from deckscope.streaming import live_stats as L
 from deckscope.streaming import match_stream as MS
+from deckscope.streaming import sessions as PS
 from deckscope.streaming.source import read_messages, table_source
 from deckscope.workspace import new_run_dir
 
@@ -162,3 +163,10 @@ def match_stream_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backfill topic run once to its end and added to the baseline totals."""
     paths = _live(spark, data_dir, BACKFILL_TOPIC, "backfill")
     return L.latest_snapshot(spark, paths, "card_totals")
+
+
+def player_session_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's sessions with battles, wins and winning streak, from the battle log read as a stream."""
+    out = new_run_dir(spark, "player-sessions")
+    _run_twice(lambda: PS.start_sessions(spark, table_source(data_dir, "battle_log"), out, MS.RUN_ONCE))
+    return PS.current_sessions(spark, out)
