@@ -7,14 +7,14 @@ largest distance that a link allows. What is left are pairs of leaves, compared
 blocks by matrix products in double precision. No link can be lost: the tree only
 decides which comparisons are needless.
 
-Equal vectors are one point with a count. Vectors that are null, zero, of another length
-than most, or that hold null or non-finite components link with nothing and keep their
-own component. Labels and other columns are not read.
+Equal vectors are one point with a count. Vectors that are null or zero or that hold null
+or non-finite components link with nothing and keep their own component. Labels and other columns are not read.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -145,17 +145,28 @@ def usable(vector) -> F.Column:
 def vector_links(vectors: DataFrame, cosine: float = COSINE, leaf: int = LEAF) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id``, ``kept`` for every vector.
 
-    At most 4096 leaf centres are taken from the vectors by a hash of their id. They only
-    shape the tree; every vector is assigned and compared.
+    Vectors of different length have no cosine; each length has a tree of its own.
     """
-    spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
     good = rows.where(usable("embedding"))
-    length = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    lengths = good.select(F.size("embedding").alias("n")).distinct().orderBy("n").collect()
+    linked = [_links_of_one_length(good.where(F.size("embedding") == r["n"]), cosine, leaf) for r in lengths]
     alone = vectors.select(F.col("vec_id").cast("long")).distinct()
-    if length is None:
+    if not linked:
         return alone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    good = good.where(F.size("embedding") == length["n"]).withColumn("digest", F.md5(F.concat_ws(",", F.col("embedding").cast("array<string>"))))
+    return alone.join(reduce(DataFrame.union, linked), "vec_id", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"),
+        (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"))
+
+
+def _links_of_one_length(good: DataFrame, cosine: float, leaf: int) -> DataFrame:
+    """``vec_id``, ``n_links``, ``component_id`` of usable vectors that all have the same length.
+
+    At most 4096 leaf centres are taken from the vectors by a hash of their id. They only
+    shape the tree; every vector is assigned and compared.
+    """
+    spark = good.sparkSession
+    good = good.withColumn("digest", F.md5(F.concat_ws(",", F.col("embedding").cast("array<string>"))))
     points = stored(good.groupBy("digest").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"),
                                                F.any_value("embedding").alias("embedding")), "vector-points")
     leaves = min(MAX_LEAVES, math.ceil(points.count() / leaf))
@@ -181,10 +192,7 @@ def vector_links(vectors: DataFrame, cosine: float = COSINE, leaf: int = LEAF) -
              .join(components(links.select("vec_id", "root")).withColumnRenamed("node", "vec_id"), "vec_id", "left")
              .select("digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "vec_id").alias("component_id")))
-    linked = good.select("vec_id", "digest").join(named, "digest").select("vec_id", "n_links", "component_id")
-    return alone.join(linked, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"),
-        (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"))
+    return good.select("vec_id", "digest").join(named, "digest").select("vec_id", "n_links", "component_id")
 
 
 def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(40, 16))
     rows = [(centres[i % 40] + rng.normal(size=16) * rng.choice([0.05, 0.12, 0.25])).tolist() for i in range(400)]
-    rows += [rows[3], rows[3], None, [0.0] * 16, [math.nan] * 16, [None] * 16, [math.inf] * 16, [1.0]]
+    rows += [rows[3], rows[3], None, [0.0] * 16, [math.nan] * 16, [None] * 16, [math.inf] * 16, [1.0], [1.0, 2.0], [2.0, 4.0], [-1.0, 2.0]]
     table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
     got = {r.vec_id: r for r in vector_duplicates.vector_links(table, leaf=30).collect()}
     x = np.array(rows[:402])
@@ -30,7 +30,8 @@ def test_vector_links_equal_all_pairs(spark):
     for _ in range(402):
         label = np.minimum(label, np.where(near, label, 402).min(axis=1))
     assert near.any() and [(got[i].n_links, got[i].component_id) for i in range(402)] == list(zip(near.sum(1), label, strict=True))
-    assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(402, 408))
+    assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in (*range(402, 408), 410))
+    assert [(got[i].n_links, got[i].component_id) for i in (408, 409)] == [(1, 408)] * 2  # each length is compared with itself
     assert vector_duplicates.vector_links(table.limit(0)).count() == 0
 
 
