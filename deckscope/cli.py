@@ -60,16 +60,7 @@ def run_nightly(spark: SparkSession, args) -> None:
 
 
 def run_incremental(spark: SparkSession, args) -> None:
-    store = I.IncrementalStore(f"{args.warehouse}/incremental")
-    I.run_window(spark, DataDir(spark, args.input).battle_log(), store)
-
-
-def run_compact(spark: SparkSession, args) -> None:
-    """Compact the store, then list the folders it superseded (they are not deleted)."""
-    store = I.IncrementalStore(f"{args.warehouse}/incremental")
-    I.compact(spark, store)
-    for path in store.superseded(spark):
-        print(path)
+    I.merge_window(spark, DataDir(spark, args.input).battle_log(), I.BattleTables(f"{args.warehouse}/incremental"))
 
 
 def run_report(spark: SparkSession, args) -> None:
@@ -128,8 +119,7 @@ def parser() -> argparse.ArgumentParser:
         "--snapshot", required=True, help="folder of the new serving snapshot")
     job("nightly", run_nightly, "statistics and decks upserted into a new serving snapshot").add_argument(
         "--snapshot", required=True, help="folder of the new serving snapshot")
-    job("incremental", run_incremental, "merge battles fetched since the last committed window")
-    job("compact", run_compact, "rewrite the incremental store's battles as one run")
+    job("incremental", run_incremental, "merge battles fetched since the last run and refresh the statistics")
     report = job("report", run_report, "write one battle-log report as Parquet", needs_warehouse=False)
     report.add_argument("name", choices=sorted(REPORTS))
     report.add_argument("--out", required=True, help="folder of the report")

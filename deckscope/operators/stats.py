@@ -130,8 +130,8 @@ SUM_KEYS = ["kind", "card_id", "other_id"]
 SUM_VALUES = ["n", "w", "sw", "cw", "sl", "cl"]
 
 
-def contribution_sums(contributions: DataFrame) -> DataFrame:
-    """Additive totals per (kind, card_id, other_id).
+def contribution_sums(contributions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Additive totals per (kind, card_id, other_id), and per the columns of ``by``.
 
     n counts rows (appearances, or pair and counter counts), w winning rows,
     sw/cw and sl/cl the sum and number of non-null elixir values of won and
@@ -140,7 +140,7 @@ def contribution_sums(contributions: DataFrame) -> DataFrame:
     streaming paths rely on.
     """
     won, lost = F.col("won") == 1, F.col("won") == 0
-    return contributions.groupBy(*SUM_KEYS).agg(
+    return contributions.groupBy(*by, *SUM_KEYS).agg(
         F.count("*").alias("n"),
         F.count_if(won).alias("w"),
         F.sum(F.when(won, F.col("elixir"))).alias("sw"),
@@ -162,11 +162,6 @@ def add_sums(*tables: DataFrame) -> DataFrame:
     )
 
 
-def negated_sums(sums: DataFrame) -> DataFrame:
-    """Totals that take ``sums`` away when they are added."""
-    return sums.select(*SUM_KEYS, *[(-F.col(c)).alias(c) for c in SUM_VALUES])
-
-
 def ranked_relations(sums: DataFrame, k: int = TOP_RELATIONS) -> DataFrame:
     """(card_id, kind, rank, other_id, cnt): top k synergies and counters per card."""
     order = Window.partitionBy("card_id", "kind").orderBy(F.col("n").desc(), F.col("other_id").asc())

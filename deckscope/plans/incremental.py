@@ -1,29 +1,14 @@
 """Incremental refresh of the battles and card statistics tables.
 
-Each run processes one window of the battle log by ``ingested_at``. Every
-run writes into its own folder:
-
-* ``battles/run=<n>``: the battles that the window brought or changed,
-  partitioned by battle date,
-* ``changes``: the same battles with the run that held each one before and
-  its values there; readers skip those replaced rows,
-* ``sums``: absolute running totals after the run (per-card counts and
-  elixir sums, pair counts, counter counts), and ``card_stats``: the
-  statistics table ranked from them,
-
-and then commits by appending (run, last ingested_at) to a commit table.
-Readers and later runs see committed runs only, so a run that dies midway
-leaves nothing visible and is simply run again. A battle counts once
-however many windows or copies hold it: the window's battles are merged
-field by field with the stored ones, reading only the battle-date partitions
-the window touches, so a run costs in proportion to its window rather than
-to the whole history. A late copy that fills a gap replaces the stored battle,
-and the totals lose what the old values added. Rerunning a window finds every
-battle stored and changes no total.
-
-Every window adds a run folder. ``compact`` rewrites the live runs' battles
-as one run and commits it as the new base, so readers keep listing and
-merging a handful of folders however many windows have run.
+Battles are stored by battle date. A run takes the battle-log rows of one window of
+``ingested_at``, merges them with the stored battles of the dates they fall on, and writes
+those dates anew; all other dates stay as they are. A battle counts once however many
+windows or copies hold it, and a late copy may fill in what the stored battle lacked.
+
+Card totals are kept by date as well, so the statistics follow from the totals of all dates
+without another look at old battles. A window that runs again finds its battles stored and
+changes nothing. How far the log is merged is noted last: a run that dies midway is simply
+run again.
 """
 
 from __future__ import annotations
@@ -39,210 +24,86 @@ from deckscope.operators import battles as B
 from deckscope.operators import stats as S
 
 STORED_BATTLES = T.StructType(schemas.BATTLES.fields + [T.StructField("battle_date", T.DateType())])
-# A window's de-duplicated battles before merging, with each battle's latest ingested_at.
-WINDOW_BATTLES = T.StructType(
-    schemas.BATTLES.fields
-    + [T.StructField("ingested_at", T.TimestampType()), T.StructField("battle_date", T.DateType())]
-)
-
-# One row per committed run. ``base`` is set by a compaction: runs before it
-# are superseded by the compacted run and are no longer read.
-COMMITS = T.StructType(
-    [
-        T.StructField("run", T.LongType()),
-        T.StructField("watermark", T.TimestampType()),
-        T.StructField("base", T.LongType()),
-    ]
-)
-
-# What a copy of a battle may miss. ``old`` and ``old_run`` are null for a battle that is new.
-DETAILS = ["winner_cards", "winner_elixir", "loser_cards", "loser_elixir"]
-CHANGES = T.StructType(
-    STORED_BATTLES.fields
-    + [T.StructField("old_run", T.LongType()), T.StructField("old", T.StructType([STORED_BATTLES[c] for c in DETAILS]))]
-)
 
 
 @dataclass(frozen=True)
-class IncrementalStore:
+class BattleTables:
+    """The tables of one deployment, all below ``root``."""
+
     root: str
 
     @property
-    def commits(self) -> str:
-        return f"{self.root}/commits"
-
-    def run_dir(self, run: int) -> str:
-        return f"{self.root}/runs/run={run}"
-
-    def battles_dir(self, run: int) -> str:
-        return f"{self.root}/battles/run={run}"
-
-    def committed(self, spark: SparkSession) -> list:
-        """Committed runs in order (a handful of rows of metadata)."""
-        try:
-            rows = spark.read.schema(COMMITS).parquet(self.commits).orderBy("run").collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return []
-            raise
-        return rows
-
-    def live(self, spark: SparkSession, runs: list | None = None) -> list:
-        """Committed runs not superseded by a compaction, in order."""
-        runs = self.committed(spark) if runs is None else runs
-        base = max((r.base for r in runs if r.base is not None), default=0)
-        return [r for r in runs if r.run >= base]
-
-    def superseded(self, spark: SparkSession) -> list[str]:
-        """Folders of committed runs that a compaction replaced; safe for their owner to remove."""
-        runs = self.committed(spark)
-        live = {r.run for r in self.live(spark, runs)}
-        old = [r.run for r in runs if r.run not in live]
-        return [p for run in old for p in (self.battles_dir(run), self.run_dir(run))]
-
-    def last_watermark(self, spark: SparkSession):
-        """The last ingested_at a committed run covered, for restarting after it."""
-        runs = self.committed(spark)
-        return runs[-1].watermark if runs else None
-
-    def battles(self, spark: SparkSession, dates: list | None = None, runs: list | None = None) -> DataFrame | None:
-        """Stored battles of the live committed runs, optionally of some battle dates only."""
-        runs = self.live(spark, runs)
-        if not runs:
-            return None
-        paths = [self.battles_dir(r.run) for r in runs]
-        stored = (
-            spark.read.schema(STORED_BATTLES).option("basePath", f"{self.root}/battles").parquet(*paths)
-        )
-        if dates is not None:
-            stored = stored.where(F.col("battle_date").isin(dates))
-        changes = [f"{self.run_dir(r.run)}/changes" for r in runs if r.base != r.run]
-        if not changes:
-            return stored
-        replaced = (spark.read.schema(CHANGES).parquet(*changes).where("old_run is not null")
-                    .select(F.col("battle_id").alias("_id"), "old_run"))
-        return stored.join(replaced, (F.col("battle_id") == F.col("_id")) & (F.col("run") == F.col("old_run")), "left_anti")
-
-    def sums(self, spark: SparkSession, runs: list | None = None) -> DataFrame | None:
-        """Running totals after the last committed run."""
-        runs = self.committed(spark) if runs is None else runs
-        if not runs:
-            return None
-        return spark.read.parquet(f"{self.run_dir(runs[-1].run)}/sums")
+    def battles(self) -> str:
+        return f"{self.root}/battles"
+
+    @property
+    def card_totals(self) -> str:
+        return f"{self.root}/card_totals"
+
+    @property
+    def card_stats(self) -> str:
+        return f"{self.root}/card_stats"
+
+    @property
+    def progress(self) -> str:
+        return f"{self.root}/merged_until"
 
-    def card_stats(self, spark: SparkSession) -> DataFrame | None:
-        runs = self.committed(spark)
-        if not runs:
+
+def read_or_none(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err):
             return None
-        return spark.read.parquet(f"{self.run_dir(runs[-1].run)}/card_stats")
-
-
-def changed_battles(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Battles of ``batch`` that are new or add a value to their stored row, merged with it."""
-    if stored is None:
-        return batch.select("*", *[F.lit(None).cast(CHANGES[c].dataType).alias(c) for c in ("old_run", "old")])
-    old = stored.select("battle_date", "battle_id", F.col("run").cast("long").alias("old_run"), F.struct(*DETAILS).alias("old"))
-    both = batch.join(old, ["battle_date", "battle_id"], "left")
-    merged = {c: F.when(F.col("old_run").isNull(), F.col(c)).otherwise(
-        F.zip_with(c, F.col("old")[c], lambda a, b: F.greatest(a, b)) if c.endswith("cards") else F.greatest(F.col(c), F.col("old")[c]))
-        for c in DETAILS}
-    return (both.withColumns(merged)
-            .where(F.col("old_run").isNull() | ~F.struct(*DETAILS).eqNullSafe(F.col("old")))
-            .select(*CHANGES.fieldNames()))
-
-
-def run_window(spark: SparkSession, log: DataFrame, store: IncrementalStore, low=None, high=None,
-               with_stats: bool = True) -> int:
-    """Merge the battle-log rows with low <= ingested_at < high; returns the committed run id.
-
-    ``low`` defaults to the last committed watermark. Rows already merged are
-    recognised by battle id, so overlapping or repeated windows are safe.
-    """
-    runs = store.committed(spark)
-    run = (runs[-1].run + 1) if runs else 0
-    if low is None and runs:
-        low = runs[-1].watermark
+        raise
+
+
+def merged_until(spark: SparkSession, tables: BattleTables):
+    """The last ingested_at that a finished run covered, or None."""
+    done = read_or_none(spark, tables.progress, "ingested_at timestamp")
+    return done.agg(F.max("ingested_at")).first()[0] if done is not None else None
+
+
+def as_log_rows(battles: DataFrame) -> DataFrame:
+    """Stored battles with a column for each card slot again, as the log has them."""
+    slots = [F.get(side, F.lit(i)).alias(slot) for side, names in (("winner_cards", schemas.WINNER_SLOTS), ("loser_cards", schemas.LOSER_SLOTS))
+             for i, slot in enumerate(names)]
+    return battles.select("battle_id", "battle_time", "winner_elixir", "loser_elixir", *slots)
+
+
+def write_dates(rows: DataFrame, path: str) -> None:
+    """Replace the battle dates that ``rows`` hold."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("battle_date").parquet(path)
+
+
+def merge_window(spark: SparkSession, log: DataFrame, tables: BattleTables, low=None, high=None, with_stats: bool = True) -> None:
+    """Merge the battle-log rows with low <= ingested_at < high; ``low`` defaults to where the last run ended."""
+    low = merged_until(spark, tables) if low is None else low
     window = log
     if low is not None:
         window = window.where(F.col("ingested_at") >= F.lit(low))
     if high is not None:
         window = window.where(F.col("ingested_at") < F.lit(high))
-    target = store.run_dir(run)
-    # The window is scanned once: each battle keeps its latest ingested_at, and
-    # one small aggregate of the written battles gives both the battle dates
-    # the window touches and the new watermark.
-    batch = B.battles_from_log(window, extra=("ingested_at",))
-    batch = batch.withColumn("battle_date", F.to_date("battle_time"))
-    batch.write.mode("overwrite").parquet(f"{target}/window_battles")
-    batch = spark.read.schema(WINDOW_BATTLES).parquet(f"{target}/window_battles")
-    per_date = batch.groupBy("battle_date").agg(F.max("ingested_at").alias("m")).collect()
-    dates = [r.battle_date for r in per_date]
-    seen = max((r.m for r in per_date if r.m is not None), default=None)
-    batch = batch.select(*STORED_BATTLES.fieldNames())
-    stored = store.battles(spark, dates, runs)
-    changed_battles(batch, stored).write.mode("overwrite").parquet(f"{target}/changes")
-    changes = spark.read.schema(CHANGES).parquet(f"{target}/changes")
-    write_by_date(changes.select(*STORED_BATTLES.fieldNames()), store.battles_dir(run))
+    touched = window.groupBy(F.to_date("battle_time").alias("date")).agg(F.max("ingested_at").alias("last")).collect()
+    if not touched:
+        return
+    on_dates = F.col("battle_date").isin([r.date for r in touched if r.date])
+    fresh = window.select("battle_id", "battle_time", "winner_elixir", "loser_elixir", *schemas.WINNER_SLOTS, *schemas.LOSER_SLOTS)
+    stored = read_or_none(spark, tables.battles, STORED_BATTLES)
+    if stored is not None:
+        fresh = fresh.unionByName(as_log_rows(stored.where(on_dates)))
+    battles = B.battles_from_log(fresh).withColumn("battle_date", F.to_date("battle_time"))
+    # dealt in order, so that each task writes a run of dates and a date has few files
+    write_dates(battles.repartitionByRange("battle_date", "battle_id"), tables.battles)
     if with_stats:
-        delta = S.battle_sums(changes)
-        previous = store.sums(spark, runs)
-        if previous is not None:
-            replaced = S.battle_sums(changes.where("old_run is not null").select("old.*"))
-            delta = S.add_sums(previous, delta, S.negated_sums(replaced)).where("n > 0")
-        delta.write.mode("overwrite").parquet(f"{target}/sums")
-        S.stats_from_sums(spark.read.parquet(f"{target}/sums")).write.mode("overwrite").parquet(
-            f"{target}/card_stats"
-        )
-    # an older window that runs again must not move the watermark back
-    watermark = max((w for w in (seen, runs[-1].watermark if runs else None) if w is not None), default=None)
-    spark.createDataFrame([(run, watermark, None)], COMMITS).write.mode("append").parquet(store.commits)
-    return run
-
-
-def compact(spark: SparkSession, store: IncrementalStore) -> int | None:
-    """Rewrite the live runs' battles as one run and commit it as the new base.
-
-    Every window adds a run folder; compacting keeps the number of folders a
-    reader lists and merges small. The totals and statistics of the last run
-    are carried over unchanged. Nothing is deleted: superseded run folders
-    stay until their owner removes them, and a compaction that dies before
-    its commit leaves the store as it was. Returns the new run, or None for
-    an empty store.
-    """
-    runs = store.committed(spark)
-    if not runs:
-        return None
-    last = runs[-1]
-    run = last.run + 1
-    write_by_date(store.battles(spark, runs=runs).select(*STORED_BATTLES.fieldNames()), store.battles_dir(run))
-    previous = store.run_dir(last.run)
-    target = store.run_dir(run)
-    for part in ("sums", "card_stats"):
-        try:
-            table = spark.read.parquet(f"{previous}/{part}")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err):
-                continue
-            raise
-        table.write.mode("overwrite").parquet(f"{target}/{part}")
-    spark.createDataFrame([(run, last.watermark, run)], COMMITS).write.mode("append").parquet(store.commits)
-    return run
-
-
-def write_by_date(battles: DataFrame, path: str) -> None:
-    """Write battles partitioned by battle date, few files per date.
-
-    Rows are range partitioned on (battle_date, battle_id) first, so each
-    task covers a contiguous run of dates and writes one file per date it
-    holds instead of every task writing a file into every date.
-    """
-    parts = int(battles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        battles.repartitionByRange(parts, "battle_date", "battle_id")
-        .write.mode("overwrite")
-        .partitionBy("battle_date")
-        .parquet(path)
-    )
+        merged = spark.read.schema(STORED_BATTLES).parquet(tables.battles).where(on_dates)
+        totals = S.contribution_sums(S.card_contributions(merged, keep=("battle_date",)), by=("battle_date",))
+        write_dates(totals, tables.card_totals)
+        all_totals = S.add_sums(spark.read.parquet(tables.card_totals))
+        S.stats_from_sums(all_totals).write.mode("overwrite").parquet(tables.card_stats)
+    last = max(r.last for r in touched)
+    spark.createDataFrame([(last,)], "ingested_at timestamp").write.mode("append").parquet(tables.progress)
 
 
 def ingest_midpoint(log: DataFrame):

@@ -13,6 +13,7 @@ from deckscope.operators import battles as B
 from deckscope.operators import events as E
 from deckscope.operators import serving as V
 from deckscope.operators.catalog import card_names
+from deckscope.plans import incremental as I
 from deckscope.plans import jobs as J
 from deckscope.sources.files import save_table
 from deckscope.sources.inputs import DataDir
@@ -114,24 +115,21 @@ def subset_deck_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(recs, wh.recommendations, wh.path(wh.recommendations), fmt="parquet").orderBy("card_id")
 
 
-def _two_windows(spark: SparkSession, data_dir: str, with_stats: bool, label: str):
-    from deckscope.plans import incremental as I
-
+def _two_windows(spark: SparkSession, data_dir: str, with_stats: bool, label: str) -> I.BattleTables:
     log = DataDir(spark, data_dir).battle_log()
-    store = I.IncrementalStore(new_run_dir(spark, label))
+    tables = I.BattleTables(new_run_dir(spark, label))
     cutoff = I.ingest_midpoint(log)
-    I.run_window(spark, log, store, high=cutoff, with_stats=with_stats)
-    I.run_window(spark, log, store, low=cutoff, with_stats=with_stats)
-    return store
+    I.merge_window(spark, log, tables, high=cutoff, with_stats=with_stats)
+    I.merge_window(spark, log, tables, low=cutoff, with_stats=with_stats)
+    return tables
 
 
 def battle_ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The battles table after merging two ingestion windows."""
-    store = _two_windows(spark, data_dir, False, "battles-incremental")
-    return store.battles(spark).select(*B.BATTLE_COLUMNS)
+    tables = _two_windows(spark, data_dir, False, "battles-incremental")
+    return spark.read.schema(I.STORED_BATTLES).parquet(tables.battles).select(*B.BATTLE_COLUMNS)
 
 
 def card_stats_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Card statistics refreshed window by window from running totals."""
-    store = _two_windows(spark, data_dir, True, "stats-incremental")
-    return store.card_stats(spark)
+    """Card statistics refreshed window by window from totals kept by date."""
+    return spark.read.parquet(_two_windows(spark, data_dir, True, "stats-incremental").card_stats)

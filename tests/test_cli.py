@@ -36,12 +36,8 @@ def test_incremental_job_is_safe_to_rerun(spark, small):
     args = ["incremental", "--input", small, "--warehouse", wh]
     cli.main(args, spark=spark)
     cli.main(args, spark=spark)
-    store = I.IncrementalStore(f"{wh}/incremental")
-    assert len(store.committed(spark)) == 2
-    assert store.battles(spark).count() == B.battles_from_log(DataDir(spark, small).battle_log()).count()
-    cli.main(["compact", "--input", small, "--warehouse", wh], spark=spark)
-    assert len(store.live(spark)) == 1
-    assert store.battles(spark).count() == B.battles_from_log(DataDir(spark, small).battle_log()).count()
+    stored = spark.read.parquet(I.BattleTables(f"{wh}/incremental").battles)
+    assert stored.count() == B.battles_from_log(DataDir(spark, small).battle_log()).count()
 
 
 def test_input_bytes_sizes_the_session(spark, small):

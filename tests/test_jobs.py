@@ -39,57 +39,47 @@ def test_incremental_equals_full(spark, sf001):
                      spark_rows(BQ._battles(spark, sf001)))
 
 
-def test_incremental_restart_resumes_after_watermark(spark):
-    log = battle_log(spark, GOLDEN)
-    store = I.IncrementalStore(new_run_dir(spark, "t-restart"))
-    I.run_window(spark, log.where(F.col("battle_id") < 3), store)
-    I.run_window(spark, log, store)
-    I.run_window(spark, log, store)
-    assert store.battles(spark).count() == 3
-    full = BQ.S.card_stats(B.battles_from_log(log))
-    assert_same_rows(spark_rows(store.card_stats(spark)), spark_rows(full))
+def assert_tables_hold(spark, tables, log):
+    full = B.battles_from_log(log)
+    assert_same_rows(spark_rows(spark.read.parquet(tables.battles).select(*B.BATTLE_COLUMNS)), spark_rows(full))
+    assert_same_rows(spark_rows(spark.read.parquet(tables.card_stats)), spark_rows(BQ.S.card_stats(full)))
 
 
+def test_incremental_resumes_where_it_ended(spark):
+    log = battle_log(spark, GOLDEN)
+    tables = I.BattleTables(new_run_dir(spark, "t-restart"))
+    assert I.merged_until(spark, tables) is None
+    I.merge_window(spark, log.where(F.col("battle_id") < 3), tables)
+    assert I.merged_until(spark, tables) == GOLDEN[1][2]
+    I.merge_window(spark, log, tables)
+    I.merge_window(spark, log, tables)
+    I.merge_window(spark, log.limit(0), tables)
+    assert_tables_hold(spark, tables, log)
+
 
-def test_compaction_keeps_battles_and_totals(spark, sf001):
+def test_an_older_window_that_runs_again_moves_nothing_back(spark, sf001):
     log = DataDir(spark, sf001).battle_log()
-    store = I.IncrementalStore(new_run_dir(spark, "t-compact"))
+    tables = I.BattleTables(new_run_dir(spark, "t-rerun"))
     cutoff = I.ingest_midpoint(log)
-    I.run_window(spark, log, store, high=cutoff)
-    I.run_window(spark, log, store, low=cutoff)
-    stored = I.STORED_BATTLES.fieldNames()
-    before_battles = spark_rows(store.battles(spark).select(*stored))
-    before_stats = spark_rows(store.card_stats(spark))
-    run = I.compact(spark, store)
-    assert [r.run for r in store.live(spark)] == [run]
-    assert store.superseded(spark) == [store.battles_dir(0), store.run_dir(0), store.battles_dir(1),
-                                       store.run_dir(1)]
-    assert store.battles(spark).where(f"run != {run}").count() == 0
-    assert_same_rows(spark_rows(store.battles(spark).select(*stored)), before_battles)
-    assert_same_rows(spark_rows(store.card_stats(spark)), before_stats)
-    # Windows after the compaction merge against the compacted battles: a rerun adds nothing.
-    I.run_window(spark, log, store, low=cutoff)
-    assert [r.run for r in store.live(spark)] == [run, run + 1]
-    full = B.battles_from_log(log)
-    assert_same_rows(spark_rows(store.battles(spark).select(*B.BATTLE_COLUMNS)), spark_rows(full))
-    assert_same_rows(spark_rows(store.card_stats(spark)), spark_rows(BQ.S.card_stats(full)))
+    I.merge_window(spark, log, tables, high=cutoff)
+    I.merge_window(spark, log, tables)
+    end = I.merged_until(spark, tables)
+    I.merge_window(spark, log, tables, low=cutoff - dt.timedelta(days=3), high=cutoff)
+    assert I.merged_until(spark, tables) == end
+    assert_tables_hold(spark, tables, log)
 
 
 def test_late_copy_fills_gaps_of_a_stored_battle(spark):
     # Made up for the test: the first copy of battle 4 misses a winning card and the loser's elixir.
     first = battle_row(4, [1, 2, 3, 4, 5, 6, 7], 3.0, [9, 10, 11, 12, 13, 14, 15, 16], None)
     late = battle_row(4, [1, 2, 3, 4, 5, 6, 7, 8], 3.0, [9, 10, 11, 12, 13, 14, 15, 16], 4.0, ingested=T0 + dt.timedelta(days=2))
-    store = I.IncrementalStore(new_run_dir(spark, "t-late-copy"))
+    tables = I.BattleTables(new_run_dir(spark, "t-late-copy"))
     day = T0 + dt.timedelta(days=1)
     log = battle_log(spark, [*GOLDEN, first, late])
-    I.run_window(spark, log, store, high=day)
-    I.run_window(spark, log, store, low=day)
-    I.run_window(spark, log, store, low=day)
-    full = B.battles_from_log(log)
+    I.merge_window(spark, log, tables, high=day)
     for _ in range(2):
-        assert_same_rows(spark_rows(store.battles(spark).select(*B.BATTLE_COLUMNS)), spark_rows(full))
-        assert_same_rows(spark_rows(store.card_stats(spark)), spark_rows(BQ.S.card_stats(full)))
-        I.compact(spark, store)
+        I.merge_window(spark, log, tables, low=day)
+        assert_tables_hold(spark, tables, log)
 
 
 def test_readers_follow_the_pointer(spark):
@@ -134,9 +124,6 @@ def test_new_card_adoption_by_hand(spark):
     assert rows == [(8, 0, 2, 3, 1, 0.75, 1 / 3), (8, 1, 1, 0, 0, 0.0, None)]
 
 
-def test_compaction_of_an_empty_store(spark):
-    assert I.compact(spark, I.IncrementalStore(new_run_dir(spark, "t-compact-empty"))) is None
-
 def test_recommender_reads_bucketed_events_without_shuffle(spark, sf001):
     wh = J.Warehouse.fresh(new_run_dir(spark, "t-bucket"))
     battles = J.ingest_battles(DataDir(spark, sf001).battle_log(), wh)
