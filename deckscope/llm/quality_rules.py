@@ -38,8 +38,8 @@ def _count_of(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.translate(text, characters, ""))
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """Keys ``doc_id`` with the counts and features of each whole text.
+def text_statistics(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Keys ``doc_id`` with the counts and features of each whole text, beside ``carried`` columns.
 
     Repeated three-word windows are found inside the row: window hashes carry
     their position in the low bits, so one sort of numbers brings equal windows
@@ -49,7 +49,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     trimmed = F.btrim(text, F.lit(SPACES))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, GAP))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
-    base = (docs.select("doc_id", text.alias("text"))
+    base = (docs.select("doc_id", *carried, text.alias("text"))
             # the few characters that are counted by kind, so that each count scans a short string
             .withColumns({"words": words, "lines": lines,
                           "signs": F.regexp_replace("text", f"[^A-Z{SYMBOLS}{MARKS}]++".replace("&", "\\&"), "")})
@@ -71,7 +71,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     covered = F.flatten(F.transform(repeated, lambda k: F.transform(
         F.array(F.lit(0), F.lit(1), F.lit(2)), lambda step: k.bitwiseAND(F.col("span") - 1) + step)))
     counted = base.select(
-        "doc_id", "n_words",
+        "doc_id", *carried, "n_words",
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         _count_of(F.col("signs"), SYMBOLS).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -80,7 +80,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         _count_of(F.col("signs"), MARKS).alias("n_marks"))
     per_word = F.greatest(F.col("n_words"), F.lit(1)).cast("double")
     return counted.select(
-        "doc_id", *COUNTS,
+        "doc_id", *carried, *COUNTS,
         (F.col("n_symbols") / per_word).alias("symbols_per_word"),
         (F.col("n_repeat_words") / per_word).alias("repeated_share"),
         (F.col("n_dup_lines") / per_word).alias("dup_lines_per_word"),
@@ -190,11 +190,11 @@ def verdict(rules: list[Rule]) -> Column:
     return F.lit(True) if out is None else out.otherwise(F.lit(True))
 
 
-def judge(docs: DataFrame, rules: list[Rule]) -> DataFrame:
-    """``doc_id``, the counts, ``base_failed`` and ``kept`` for every document."""
+def judge(docs: DataFrame, rules: list[Rule], carried: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``carried`` columns, the counts, ``base_failed`` and ``kept`` for every document."""
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return (text_statistics(docs).withColumn("base_failed", failed)
-            .select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & verdict(rules)).alias("kept")))
+    return (text_statistics(docs, carried).withColumn("base_failed", failed)
+            .select("doc_id", *carried, *COUNTS, "base_failed", (~F.col("base_failed") & verdict(rules)).alias("kept")))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +204,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns."""
+    """The rows whose text passes, with all their columns, whatever their names.
+
+    Each row carries itself through the judgement, so texts are not joined with verdicts.
+    """
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))
     # written first: a filter on the verdict would repeat the statistics' expressions
-    kept = stored(judge(docs, fit_rules(docs, labels)), "quality-verdicts").where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi")
+    judged = stored(judge(rows, fit_rules(docs, labels), ("_row",)).select("_row", "kept"), "judged-documents")
+    return judged.where("kept").select("_row.*")

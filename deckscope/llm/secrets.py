@@ -3,9 +3,9 @@
 The patterns label credentials. A bounded sample of them becomes a prefix tree of
 character classes, whose states are merged while their observed futures agree
 within a Hoeffding bound. The result is a probabilistic automaton for each kind.
-Every other long token is then scored against all automata, and it is reported
-as ``learned`` when its likelihood for each symbol reaches that of nearly all
-labelled credentials.
+Every other token with digits and letters is then scored against all automata, and
+it is reported as ``learned`` when it is no shorter than every labelled credential of a
+kind and its likelihood for each symbol reaches that of nearly all of them.
 
 Null text counts as empty. Spans are in code points, end exclusive; copies of a
 text are searched like any other.
@@ -26,8 +26,8 @@ KINDS = ["assign", "access", "hex"]
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Long runs of key characters; those without both a digit and a letter are words or plain numbers.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: Whole runs of key characters with both a digit and a letter; others are words or plain numbers.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{6,}")
 MIN_ASSIGNED = 6
 MAX_LABELLED = 400
 
@@ -42,13 +42,13 @@ def _base(text: str) -> list[tuple[str, int, int, str]]:
 
 
 def _candidates(text: str, taken: list[tuple[str, int, int, str]]) -> list[tuple[str, int, int, str]]:
-    """Long mixed tokens that no pattern covers."""
+    """Mixed tokens that no pattern covers."""
     out, taken, k = [], sorted(taken, key=lambda f: f[1:3]), 0
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
         while k < len(taken) and taken[k][2] <= start:
             k += 1
-        if not (k < len(taken) and taken[k][1] < end) and any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0]):
+        if not (k < len(taken) and taken[k][1] < end):
             out.append(("learned", start, end, m[0]))
     return out
 
@@ -97,6 +97,7 @@ class Automaton:
             self.ends[state] += 1
         self.slack = math.sqrt(0.5 * math.log(2 / alpha))
         self._merge_all()
+        self.shortest = min(map(len, examples))
         scores = sorted(self.score(text) for text in examples)
         #: Nearly all labelled examples score at least this.
         self.threshold = scores[len(scores) // 50]
@@ -163,9 +164,14 @@ class Automaton:
         return (total + math.log(self.ends[state] / self.seen[state])) / (len(text) + 1) if self.ends[state] else -math.inf
 
 
+    def fits(self, text: str) -> bool:
+        return len(text) >= self.shortest and self.score(text) >= self.threshold
+
+
 def learn_formats(found: DataFrame, max_labelled: int = MAX_LABELLED) -> list[Automaton]:
     """One automaton for each kind, from at most ``max_labelled`` different credentials of the kind."""
-    each = found.select(F.explode("found").alias("f")).select("f.kind", "f.value").where(F.length("value") >= 20)
+    each = found.select(F.explode("found").alias("f")).select("f.kind", "f.value").where(
+        F.regexp_like("value", F.lit("[0-9]")) & F.regexp_like("value", F.lit("[A-Za-z]")))
     out = []
     for kind in KINDS:
         rows = (each.where(F.col("kind") == kind).distinct().orderBy(F.xxhash64("value"), "value").limit(max_labelled).collect())
@@ -181,31 +187,39 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     def judge(batches):
         for batch in batches:
-            rows = [[f for f in row if f["kind"] != "learned" or any(
-                a.score(symbols(f["value"])) >= a.threshold for a in formats)] for row in batch.column(1).to_pylist()]
+            rows = [[f for f in row if f["kind"] != "learned" or any(a.fits(symbols(f["value"])) for a in formats)]
+                    for row in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, batch.column(1).type)], ["doc_id", "found"])
 
     return found.mapInArrow(judge, f"doc_id long, found array<{FOUND}>")
 
 
+def mask(text: str, formats: list[Automaton]) -> str:
+    """``text`` with each credential replaced by ``[secret]``; credentials that overlap give one mark."""
+    base = _base(text)
+    learned = [f for f in _candidates(text, base) if any(a.fits(symbols(f[3])) for a in formats)]
+    out, at = [], 0
+    for start, end in sorted(f[1:3] for f in base + learned):
+        if start >= at:
+            out += text[at:start], "[secret]"
+        at = max(at, end)
+    return "".join([*out, text[at:]])
+
+
 def remove_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with every credential replaced by ``[secret]``; other text and columns stay."""
-    found = find_secrets(docs).where(F.size("found") > 0).select(F.col("doc_id").alias("_found_id"), F.array_sort(
-        F.transform("found", lambda f: F.struct(f["start"].alias("start"), f["end"].alias("end")))).alias("_found"))
-    text = F.col("text")
-
-    def step(s: Column, m: Column) -> Column:
-        """A span that begins inside the one before it only moves that one's end."""
-        fresh = m["start"] >= s["at"]
-        return F.struct(
-            F.greatest(s["at"], m["end"]).alias("at"),
-            F.when(fresh, F.concat(s["out"], F.substring(text, s["at"] + 1, m["start"] - s["at"]), F.lit("[secret]")))
-            .otherwise(s["out"]).alias("out"))
-
-    cleaned = F.aggregate("_found", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                          lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    return (docs.join(found, docs["doc_id"] == found["_found_id"], "left")
-            .withColumn("text", F.coalesce(cleaned, text)).select(*docs.columns))
+    """``docs`` with every credential replaced by ``[secret]``; null texts, other columns and repeated rows stay.
+
+    Formats are learned from all documents; each text is then masked where it is.
+    """
+    formats = learn_formats(stored(find_patterns(docs), "secret-candidates"))
+    place = docs.columns.index("text")
+
+    def clean(batches):
+        for batch in batches:
+            texts = [None if t is None else mask(t, formats) for t in batch.column(place).to_pylist()]
+            yield batch.set_column(place, "text", pa.array(texts, pa.string()))
+
+    return docs.mapInArrow(clean, docs.schema)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from deckscope.llm import byte_bpe, near_duplicates, packing, passages, personal_data, quality_rules, secrets
@@ -208,3 +209,26 @@ def test_addresses_and_card_numbers_equal_plain_search(spark):
         assert bool(found[i].ip) == all(int(p) < 256 for p in address.split(".")), address
     for i, card in enumerate(cards, len(addresses)):
         assert bool(found[i].card) == passes(card), card
+
+
+def test_short_formats_are_learned_and_plain_text_stays(spark):
+    """Made-up keys of eight characters: labelled by name in some texts, bare in others."""
+    rng = np.random.default_rng(3)
+    keys = ["".join(rng.choice(list("ABCDEFGH"), 4)) + "".join(rng.choice(list("0123456789"), 4)) for _ in range(60)]
+    clean = [prose(40 + i, 60) + " room12b 4th mail7 2nd-hand" for i in range(10)]
+    texts = [*[f"token={k}" for k in keys[:50]], *[f"use {k} here" for k in keys[50:]], *clean]
+    got = {r.doc_id: r.text for r in secrets.remove_secrets(frame(spark, texts)).collect()}
+    assert [got[i] for i in range(50, 60)] == ["use [secret] here"] * 10
+    assert [got[i] for i in range(60, 70)] == clean
+
+
+def test_filters_keep_repeated_rows_and_clashing_names(spark):
+    good, poor = prose(50, 80), "word " * 80
+    rows = [(1, good, "a", True, 5), (1, good, "a", True, 5), (2, poor, "b", True, 6), (3, None, None, None, None), (4, f"{good} secret=abc123", "c", False, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row string, kept boolean, n_words int").select(
+        "doc_id", "text", "_row", F.col("kept").alias("found"), "n_words")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    kept = quality_rules.keep_good(docs, labels)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == [rows[0], rows[1], rows[4]]
+    masked = secrets.remove_secrets(docs).collect()
+    assert sorted(r.doc_id for r in masked) == [1, 1, 2, 3, 4] and {r.doc_id: r.text for r in masked}[4] == f"{good} [secret]"
