@@ -7,15 +7,16 @@ subsequence of the two shingle sequences over all shingles of both, so moved tex
 counts less than kept text; 0.8 or more makes a link. Classes are the connected
 components of the links.
 
-Equal texts are one candidate. Within a group that shares a sketch, texts are first
-compared with a few leaders: the text with the most company, which in a group of edited
-copies is the original, then such a text among those linked to no leader yet. Then texts
-are compared with each other, save where the leaders settle the matter: two texts linked
-to one leader are in one class, and as one minus the similarity is a metric, a text less
-than 0.6 similar to a leader is linked to none of the texts linked to that leader.
+Equal texts are one candidate. The texts that share a sketch are compared with one of them,
+their leader: the text with the most company, which among edited copies is the original.
+What a text has beyond its leader is sketched again. Texts that share such a sketch, say
+copies of one revised version, or texts that have more in common than a quoted passage,
+form the next groups, and so on until no group holds texts of different classes. A group
+of any size thus costs one comparison for each of its texts.
 
 Null text counts as empty. Texts of fewer than five words are only duplicates of equal
-texts. Every ``doc_id`` should occur once; repeated rows fall in one class.
+texts. Repeated rows of a ``doc_id`` are classified row by row, and one of them is kept.
+Rows without a ``doc_id`` belong to no class and are all kept.
 """
 
 from __future__ import annotations
@@ -33,15 +34,16 @@ from deckscope.llm.words import SHINGLE, labelled, mix, shingles, word_hashes
 
 SKETCHES = 12
 SIMILARITY = 0.8
-#: A text linked to a text that is linked to a leader is at least so similar to the leader.
-CLOSE = 2 * SIMILARITY - 1 - 1e-9
-ROUNDS = 3
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, (2, SKETCHES), dtype=np.uint64)
 
 
-def order_sketches(text: bytes) -> np.ndarray:
-    """Twelve sketches of a text; none for texts of fewer than five words."""
-    values = labelled(shingles(word_hashes(text)[0]))
+def sequence(text: bytes) -> np.ndarray:
+    """Occurrence-labelled shingles of a text, in text order."""
+    return labelled(shingles(word_hashes(text)[0]))
+
+
+def order_sketches(values: np.ndarray) -> np.ndarray:
+    """Twelve sketches of labelled shingles in text order; none where there are no shingles."""
     if not len(values):
         return np.zeros(0, np.int64)
     picks = np.zeros((SKETCHES, 2), np.uint64)
@@ -85,7 +87,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``digest``, ``sketches`` of every whole text."""
     def sketch(batches):
         for batch in batches:
-            found = [order_sketches(t.as_buffer().to_pybytes() if t.is_valid else b"") for t in batch.column(2)]
+            found = [order_sketches(sequence(t.as_buffer().to_pybytes())) for t in batch.column(2)]
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             values = np.concatenate([*found, np.zeros(0, np.int64)])
             yield pa.RecordBatch.from_arrays(
@@ -97,97 +99,82 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
         sketch, "doc_id long, digest binary, sketches array<long>")
 
 
-def compare(pairs: DataFrame, texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """``pairs`` of ``doc`` and ``leader`` with the ``similarity`` of their texts, or 0 where it is below ``least``."""
+def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` of ``doc`` and ``leader``: whether they are ``alike``, and ``sketches`` of what ``doc`` has beyond its leader.
+
+    Only pairs marked ``more`` get sketches, as the others have no third text to meet.
+    """
     def align(batches):
         known: dict[bytes, np.ndarray] = {}
+        for batch in batches:
+            alike, sketches = [], []
+            for more, text, leader in zip(batch.column(2).to_pylist(), batch.column(3), batch.column(4), strict=True):
+                own, other = sequence(text.as_buffer().to_pybytes()), leader.as_buffer().to_pybytes()
+                if other not in known:
+                    if len(known) >= 64:
+                        known.clear()
+                    known[other] = sequence(other)
+                alike.append(similarity(own, known[other]) > 0)
+                sketches.append(order_sketches(own[~np.isin(own, known[other])]) if more else own[:0].view(np.int64))
+            ends = np.cumsum([0, *map(len, sketches)]).astype(np.int32)
+            values = np.concatenate([*sketches, np.zeros(0, np.int64)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(alike, pa.bool_()), pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
+                ["doc", "leader", "alike", "sketches"])
 
-        def sequence(text: bytes) -> np.ndarray:
-            if text not in known:
-                if len(known) >= 64:
-                    known.clear()
-                known[text] = labelled(shingles(word_hashes(text)[0]))
-            return known[text]
+    both = (pairs.join(texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("leader_text")), "leader")
+            .join(texts.select(F.col("doc_id").alias("doc"), "text"), "doc"))
+    return both.select("doc", "leader", "more", "text", "leader_text").mapInArrow(
+        align, "doc long, leader long, alike boolean, sketches array<long>")
 
-        for batch in batches:
-            found = [similarity(labelled(shingles(word_hashes(a.as_buffer().to_pybytes())[0])), sequence(b.as_buffer().to_pybytes()), least)
-                     for a, b in zip(batch.column(2), batch.column(3), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.float64())],
-                                             ["doc", "leader", "similarity"])
 
-    text = texts.select("doc_id", "text")
-    both = (pairs.join(text.select(F.col("doc_id").alias("leader"), F.col("text").alias("leader_text")), "leader")
-            .join(text.select(F.col("doc_id").alias("doc"), "text"), "doc"))
-    return both.select("doc", "leader", "text", "leader_text").mapInArrow(align, "doc long, leader long, similarity double")
+def leader_pairs(members: DataFrame) -> DataFrame:
+    """``doc``, ``leader``, ``more``: every text of a group (``key``, ``doc``, ``class``) with the group's leader.
+
+    Groups whose texts are all of one class are settled and have no pairs.
+    """
+    groups = members.groupBy("key").agg(F.count("*").alias("company"), F.min("class").alias("low"), F.max("class").alias("high")).where(
+        "low < high").select("key", "company")
+    members = members.join(groups, "key")
+    rank = members.groupBy("doc").agg(F.sum("company").alias("rank"))
+    members = stored(members.join(rank, "doc"), "sketch-groups")
+    leaders = members.groupBy("key").agg(F.max_by(F.struct("doc", "class"), F.struct("rank", -F.col("doc"))).alias("first"))
+    return (members.join(leaders, "key").where("doc <> first.doc")
+            .groupBy("doc", F.col("first.doc").alias("leader")).agg((F.max("company") > 2).alias("more")))
 
 
-def link_texts(docs: DataFrame, representatives: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def link_texts(docs: DataFrame, representatives: DataFrame) -> DataFrame:
     """``doc``, ``leader`` pairs of different texts that are similar."""
-    members = representatives.select(F.col("doc_id").alias("doc"), F.explode("sketches").alias("key")).distinct()
-    shared = members.groupBy("key").agg(F.count("*").alias("company")).where("company > 1")
-    members = members.join(shared, "key")
-    rank = members.groupBy("doc").agg(F.sum("company").alias("rank"))
-    members = stored(members.select("key", "doc").join(rank, "doc"), "sketch-groups")
-    wanted = members.select(F.col("doc").alias("_wanted")).distinct()
-    texts = stored(docs.join(wanted, F.col("doc_id") == F.col("_wanted"), "left_semi")
-                   .select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-                   .withColumn("words", F.size(F.regexp_extract_all(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]++"), F.lit(0)))),
-                   "candidate-texts")
-    links, open_members = None, members.withColumn("near", F.array().cast("array<double>"))
-    for _ in range(rounds):
-        free = open_members.where(~F.exists("near", lambda s: s >= SIMILARITY))
-        leaders = free.groupBy("key").agg(F.max_by("doc", F.struct("rank", -F.col("doc"))).alias("leader"))
-        led = stored(open_members.join(leaders, "key", "left"), "sketch-leaders")
-        compared = stored(compare(led.where("doc <> leader").select("doc", "leader").distinct(), texts, CLOSE), "compared-texts")
-        found = compared.where(F.col("similarity") >= SIMILARITY).select("doc", "leader")
+    members = representatives.select(F.explode("sketches").alias("key"), F.col("doc_id").alias("doc"), F.col("doc_id").alias("class")).distinct()
+    pairs = stored(leader_pairs(members), "leader-pairs")
+    wanted = pairs.select(F.explode(F.array("doc", "leader")).alias("_wanted")).distinct()
+    texts = stored(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+                   .join(wanted, F.col("doc_id") == F.col("_wanted"), "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")), "candidate-texts")
+    done = links = None
+    while True:
+        compared = stored(compare(pairs, texts), "compared-texts")
+        found = compared.where("alike").select("doc", "leader")
         links = found if links is None else links.union(found)
-        near = F.when(F.col("doc") == F.col("leader"), 1.0).otherwise(F.coalesce("similarity", F.lit(0.0)))
-        judged = led.join(compared, ["doc", "leader"], "left").select("key", "doc", "rank", F.array_append("near", near).alias("near"))
-        # groups go on while a text is not linked to their leader
-        unsettled = judged.groupBy("key").agg(F.min(F.element_at("near", -1)).alias("least"), F.count("*").alias("size")).where(
-            (F.col("least") < SIMILARITY) & (F.col("size") > 2)).select("key")
-        open_members = stored(judged.join(unsettled, "key"), "open-sketch-groups")
-        if open_members.isEmpty():
+        done = compared.select("doc", "leader") if done is None else done.union(compared.select("doc", "leader"))
+        classes = components(links).select(F.col("node").alias("doc"), "component")
+        members = (compared.select(F.explode("sketches").alias("key"), "doc").distinct().join(classes, "doc", "left")
+                   .select("key", "doc", F.coalesce("component", "doc").alias("class")))
+        pairs = stored(leader_pairs(members).join(done, ["doc", "leader"], "left_anti"), "leader-pairs")
+        if pairs.isEmpty():
             return links
-    # texts that the links so far connect, also through other groups, need no comparison
-    classes = components(links).select(F.col("node").alias("doc"), "component")
-    open_members = stored(open_members.join(classes, "doc", "left").withColumn("class", F.coalesce("component", "doc")), "open-classes")
-    mixed = open_members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("key")
-    open_members = open_members.join(mixed, "key").join(texts.select(F.col("doc_id").alias("doc"), "words"), "doc")
-    rest = stored(unsettled_pairs(open_members, rounds), "unsettled-pairs")
-    return links.union(compare(rest, texts).where(F.col("similarity") >= SIMILARITY).select("doc", "leader"))
-
-
-def unsettled_pairs(members: DataFrame, rounds: int) -> DataFrame:
-    """``doc``, ``leader`` pairs of a group that may be similar and that are not in one ``class`` yet.
-
-    ``near`` has a member's similarity to each leader. Its home is the first leader it is linked to, or 0.
-    """
-    linked = F.transform("near", lambda s: s >= SIMILARITY)
-    members = members.withColumn("home", F.array_position(linked, True).cast("int"))
-    home = F.col("home")
-    reach = F.filter(F.sequence(F.lit(0), F.lit(rounds)), lambda i: F.when(i == 0, home == 0).otherwise(
-        ((home == 0) | (i < home)) & (F.element_at("near", F.greatest(i, F.lit(1))) > 0)))
-    one = members.select(
-        "key", "doc", "words", "class", F.col("home").alias("own"), F.explode(reach).alias("home"))
-    other = members.select("key", "home", F.col("doc").alias("leader"), F.col("words").alias("leader_words"),
-                           F.col("class").alias("leader_class"), "near")
-    shorter, longer = F.least("words", "leader_words") - SHINGLE + 1, F.greatest("words", "leader_words") - SHINGLE + 1
-    return one.join(other, ["key", "home"]).where(
-        (F.col("class") != F.col("leader_class")) & ((F.col("home") > 0) | (F.col("doc") < F.col("leader"))) & (shorter >= SIMILARITY * longer - 1e-6)
-        & ((F.col("own") == 0) | (F.element_at("near", F.greatest("own", F.lit(1))) > 0))).select("doc", "leader").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``class_id`` (smallest ``doc_id`` of the class) and ``kept`` for every document."""
     sketches = stored(sketch_documents(docs), "document-sketches")
-    copies = sketches.groupBy("digest").agg(F.min(F.struct("doc_id", "sketches")).alias("first"))
+    copies = sketches.where("doc_id is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "sketches")).alias("first"))
     representatives = stored(copies.select("digest", "first.doc_id", "first.sketches"), "different-texts")
     classes = components(link_texts(docs, representatives))
     named = (representatives.select("digest", "doc_id").join(classes, F.col("doc_id") == F.col("node"), "left")
              .select("digest", F.coalesce("component", "doc_id").alias("class_id")))
-    return (sketches.select("doc_id", "digest").join(named, "digest")
-            .select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept")))
+    return (sketches.select("doc_id", "digest").join(named, "digest", "left")
+            .select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id"))
+            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True))))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,6 +183,12 @@ def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The first document of each class, with all its columns."""
-    kept = near_duplicate_classes(docs).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi")
+    """The first document of each class, with all its columns; one row where its ``doc_id`` repeats."""
+    kept = stored(near_duplicate_classes(docs).where("kept and doc_id is not null")
+                  .groupBy(F.col("doc_id").alias("_kept_id")).agg((F.count("*") > 1).alias("_repeats")), "kept-documents")
+    same = docs["doc_id"] == F.col("_kept_id")
+    out = docs.join(kept.where("not _repeats"), same, "left_semi").unionByName(docs.where("doc_id is null"))
+    repeated = kept.where("_repeats")
+    if repeated.isEmpty():
+        return out
+    return out.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))

@@ -152,6 +152,29 @@ def test_near_duplicates_share_a_class(spark):
     assert near_duplicates.near_duplicate_classes(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_one_row_of_each_class_is_kept(spark):
+    one, other = prose(30, 80), prose(31, 80)
+    rows = [(1, one), (1, one), (1, one), (2, one), (3, other), (None, one), (None, None), (4, None)]
+    docs = spark.createDataFrame([(*r, "x", 5) for r in rows], "doc_id long, text string, leader string, `key` int")
+    kept = near_duplicates.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted([(1, one), (3, other), (0, one), (0, ""), (4, "")])
+
+
+def test_copies_of_a_revision_meet_without_their_original(spark):
+    """A text with edited copies, and a revised version, less than 0.8 similar to it, with edited copies of its own."""
+    first = prose(40, 300).split()
+    revised = first[:230] + prose(41, 70).split()
+    texts = []
+    for base in (first, revised):
+        for k in range(40):
+            words = list(base)
+            words[3 * k + 5] = f"edit{k}"
+            texts.append(" ".join(words))
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(frame(spark, texts)).collect()}
+    assert [got[i] for i in range(80)] == [0] * 40 + [40] * 40
+
+
 def test_every_similar_pair_of_a_sketch_group_is_connected(spark):
     texts = []
     for family in range(7):
