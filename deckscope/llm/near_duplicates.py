@@ -12,7 +12,8 @@ their leader: the text with the most company, which among edited copies is the o
 What a text has beyond its leader is sketched again. Texts that share such a sketch, say
 copies of one revised version, or texts that have more in common than a quoted passage,
 form the next groups, and so on until no group holds texts of different classes. A group
-of any size thus costs one comparison for each of its texts.
+of any size thus costs one comparison for each of its texts; only groups of a few texts are
+compared pair by pair.
 
 Null text counts as empty. Texts of fewer than five words are only duplicates of equal
 texts. Repeated rows of a ``doc_id`` are classified row by row, and one of them is kept.
@@ -34,6 +35,8 @@ from deckscope.llm.words import SHINGLE, labelled, mix, shingles, word_hashes
 
 SKETCHES = 12
 SIMILARITY = 0.8
+#: After the first comparisons, groups of up to so many texts are compared pair by pair.
+FEW = 8
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, (2, SKETCHES), dtype=np.uint64)
 
 
@@ -128,40 +131,45 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         align, "doc long, leader long, alike boolean, sketches array<long>")
 
 
-def leader_pairs(members: DataFrame) -> DataFrame:
-    """``doc``, ``leader``, ``more``: every text of a group (``key``, ``doc``, ``class``) with the group's leader.
+def group_pairs(members: DataFrame, few: int = 2) -> DataFrame:
+    """``doc``, ``leader``, ``more``: pairs to compare in the groups of ``members`` (``key``, ``doc``, ``class``).
 
-    Groups whose texts are all of one class are settled and have no pairs.
+    In a group of more than ``few`` texts, each text is paired with the leader. Smaller groups
+    give their pairs of different classes, and those whose texts are of one class are settled.
     """
     groups = members.groupBy("key").agg(F.count("*").alias("company"), F.min("class").alias("low"), F.max("class").alias("high")).where(
         "low < high").select("key", "company")
     members = members.join(groups, "key")
     rank = members.groupBy("doc").agg(F.sum("company").alias("rank"))
     members = stored(members.join(rank, "doc"), "sketch-groups")
-    leaders = members.groupBy("key").agg(F.max_by(F.struct("doc", "class"), F.struct("rank", -F.col("doc"))).alias("first"))
-    return (members.join(leaders, "key").where("doc <> first.doc")
-            .groupBy("doc", F.col("first.doc").alias("leader")).agg((F.max("company") > 2).alias("more")))
+    large, small = members.where(F.col("company") > few), members.where(F.col("company") <= few)
+    leaders = large.groupBy("key").agg(F.max_by("doc", F.struct("rank", -F.col("doc"))).alias("leader"))
+    led = large.join(leaders, "key").where("doc <> leader").select("doc", "leader", F.lit(True).alias("more"))
+    other = small.select("key", F.col("doc").alias("leader"), F.col("class").alias("other"))
+    both = small.join(other, "key").where("doc > leader and class <> other").select("doc", "leader", F.lit(False).alias("more"))
+    return led.union(both).groupBy("doc", "leader").agg(F.max("more").alias("more"))
 
 
 def link_texts(docs: DataFrame, representatives: DataFrame) -> DataFrame:
-    """``doc``, ``leader`` pairs of different texts that are similar."""
+    """``node``, ``component`` of the different texts that are similar to another one."""
     members = representatives.select(F.explode("sketches").alias("key"), F.col("doc_id").alias("doc"), F.col("doc_id").alias("class")).distinct()
-    pairs = stored(leader_pairs(members), "leader-pairs")
+    pairs = stored(group_pairs(members), "text-pairs")
     wanted = pairs.select(F.explode(F.array("doc", "leader")).alias("_wanted")).distinct()
     texts = stored(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
                    .join(wanted, F.col("doc_id") == F.col("_wanted"), "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")), "candidate-texts")
-    done = links = None
+    done = classes = None
     while True:
         compared = stored(compare(pairs, texts), "compared-texts")
-        found = compared.where("alike").select("doc", "leader")
-        links = found if links is None else links.union(found)
-        done = compared.select("doc", "leader") if done is None else done.union(compared.select("doc", "leader"))
-        classes = components(links).select(F.col("node").alias("doc"), "component")
-        members = (compared.select(F.explode("sketches").alias("key"), "doc").distinct().join(classes, "doc", "left")
+        links = compared.where("alike").select("doc", "leader")
+        # what earlier links connect is already reduced to one link for each text
+        classes = components(links if classes is None else links.union(classes))
+        led = pairs.where("more").select("doc", "leader")
+        done = led if done is None else done.union(led)
+        members = (compared.select(F.explode("sketches").alias("key"), "doc").distinct().join(classes, F.col("doc") == F.col("node"), "left")
                    .select("key", "doc", F.coalesce("component", "doc").alias("class")))
-        pairs = stored(leader_pairs(members).join(done, ["doc", "leader"], "left_anti"), "leader-pairs")
+        pairs = stored(group_pairs(members, FEW).join(done, ["doc", "leader"], "left_anti"), "text-pairs")
         if pairs.isEmpty():
-            return links
+            return classes
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -169,7 +177,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     sketches = stored(sketch_documents(docs), "document-sketches")
     copies = sketches.where("doc_id is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "sketches")).alias("first"))
     representatives = stored(copies.select("digest", "first.doc_id", "first.sketches"), "different-texts")
-    classes = components(link_texts(docs, representatives))
+    classes = link_texts(docs, representatives)
     named = (representatives.select("digest", "doc_id").join(classes, F.col("doc_id") == F.col("node"), "left")
              .select("digest", F.coalesce("component", "doc_id").alias("class_id")))
     return (sketches.select("doc_id", "digest").join(named, "digest", "left")
