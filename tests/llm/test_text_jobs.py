@@ -215,6 +215,33 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
     assert got[n].digest is None and got[n].found == "x"
 
 
+def test_passages_around_a_common_line_are_all_found(spark):
+    """Made-up passages that share a long line: each must meet its own copy, not only the first with that line."""
+    line = prose(500, 30)
+    shared = [f"{prose(600 + k, 12)} {line} {prose(700 + k, 13)}" for k in range(100)]
+    texts = [f"{prose(1000 * copy + k, 20)} {passage} {prose(1000 * copy + 300 + k, 20)}"
+             for copy in (1, 2) for k, passage in enumerate(shared)]
+    got = {r.doc_id: r.text for r in passages.remove_repeats(frame(spark, texts)).collect()}
+    assert [k for k in range(100) if len(got[100 + k].split()) > 40] == []
+
+
+def test_close_sketches_miss_no_similar_paragraphs(monkeypatch):
+    rng = np.random.default_rng(3)
+    words = rng.integers(1, 1 << 63, (40, 25), dtype=np.uint64)
+    words = np.concatenate([words, words, words])
+    words[40:80, 0], words[80:, -2:] = rng.integers(1, 1 << 63, 40), rng.integers(1, 1 << 63, (40, 2))
+    sets = [shingles(w) for w in words]
+    wanted = {(i, j) for i in range(120) for j in range(i + 1, 120)
+              if len(np.intersect1d(sets[i], sets[j])) >= 0.8 * len(np.union1d(sets[i], sets[j]))}
+    sketch = np.concatenate([passages.paragraph_sketches(v, np.array([0])) for v in sets])
+    assert len(wanted) >= 80
+    for large in (10, 1000):
+        monkeypatch.setattr(passages, "LARGE_GROUP", large)
+        got = {(min(p), max(p)) for a, b in passages.close_sketches(np.zeros(120, np.int64), sketch)
+               for p in zip(a.tolist(), b.tolist(), strict=True)}
+        assert wanted <= got and len(got) < 500
+
+
 def test_addresses_and_card_numbers_equal_plain_search(spark):
     """Made-up addresses with every kind of part, and digit runs of which some pass the card check."""
     rng = np.random.default_rng(12)
