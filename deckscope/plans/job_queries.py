@@ -15,7 +15,7 @@ from deckscope.operators import serving as V
 from deckscope.operators.catalog import card_names
 from deckscope.plans import incremental as I
 from deckscope.plans import jobs as J
-from deckscope.sources.files import save_table
+from deckscope.sources.files import buckets_for, save_table
 from deckscope.sources.inputs import DataDir
 from deckscope.workspace import new_run_dir, table_name
 
@@ -40,8 +40,10 @@ def orc_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_events_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card events table written by the expansion, read by its catalog name."""
     wh = _warehouse(spark, "card-events")
-    battles = B.battles_from_log(DataDir(spark, data_dir).battle_log())
-    J.write_card_events(battles, wh)
+    log = DataDir(spark, data_dir).battle_log()
+    buckets = buckets_for(spark, log.count())
+    # copies of a battle are merged in the bucket that its events go to
+    J.write_card_events(B.battles_from_log(log.repartition(buckets, "battle_id")), wh, buckets)
     return spark.table(wh.card_events).select("battle_id", "card_id", "won", "slot", "elixir")
 
 

@@ -19,7 +19,7 @@ from deckscope.operators import events as E
 from deckscope.operators import relations as R
 from deckscope.operators import serving as V
 from deckscope.operators import stats as S
-from deckscope.sources.files import default_buckets, save_table
+from deckscope.sources.files import buckets_for, save_table
 from deckscope.workspace import table_name
 
 
@@ -64,8 +64,9 @@ def write_card_events(battles: DataFrame, wh: Warehouse, buckets: int | None = N
     Bucketing co-locates a battle's events, so regrouping them into decks
     (as the recommender does) reads the table without a shuffle. Battles are
     dealt to the buckets before they expand, so one row of each crosses the network.
+    Without ``buckets`` the battles are counted first, which is cheap on a stored table.
     """
-    buckets = buckets or default_buckets(battles.sparkSession)
+    buckets = buckets or buckets_for(battles.sparkSession, battles.count())
     return save_table(E.card_events(battles.repartition(buckets, "battle_id")), wh.card_events, wh.path(wh.card_events), fmt="orc",
                       bucket_by="battle_id", buckets=buckets)
 

@@ -84,6 +84,15 @@ def default_buckets(spark: SparkSession) -> int:
                int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets", "100000")))
 
 
+BATTLES_PER_BUCKET = 250_000
+
+
+def buckets_for(spark: SparkSession, battles: int) -> int:
+    """Buckets for the events of so many battles: more battles make more buckets, not larger ones."""
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets", "100000"))
+    return min(max(default_buckets(spark), -(-battles // BATTLES_PER_BUCKET)), most)
+
+
 def save_table(df: DataFrame, name: str, path: str, fmt: str = "orc",
                partition_by: list[str] | None = None, bucket_by: str | None = None,
                buckets: int | None = None) -> DataFrame:

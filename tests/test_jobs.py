@@ -12,6 +12,7 @@ from deckscope.plans import battle_queries as BQ
 from deckscope.plans import incremental as I
 from deckscope.plans import job_queries as Q
 from deckscope.plans import jobs as J
+from deckscope.sources import files
 from deckscope.sources.files import BattleColumns, read_battles_csv, read_catalog_json_array, save_table
 from deckscope.sources.inputs import DataDir
 from deckscope.workspace import new_run_dir, table_name
@@ -203,3 +204,13 @@ def test_save_table_by_name(spark, tmp_path):
     save_table(df, name, str(tmp_path / name))
     again = save_table(df, name, str(tmp_path / name))
     assert spark.table(name).collect() == again.collect() == df.collect()
+
+
+def test_more_battles_make_more_buckets_of_card_events(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "BATTLES_PER_BUCKET", 50)
+    battles = spark.range(1000).selectExpr(
+        "id AS battle_id", "array(1, 2, 3, 4, 5, 6, 7, 8) AS winner_cards", "3.5D AS winner_elixir",
+        "array(1, 2, 3, 4, 5, 6, 7, 9) AS loser_cards", "4.0D AS loser_elixir")
+    events = J.write_card_events(battles, J.Warehouse.fresh(str(tmp_path)))
+    assert events.count() == 16_000
+    assert len(events.inputFiles()) == 20
