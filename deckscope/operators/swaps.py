@@ -4,6 +4,9 @@ Two decks of 8 cards share 7 cards exactly if leaving out one card of each gives
 rest. Each different deck is therefore listed under its 8 rests, and decks meet in their
 rest: no deck is compared with decks that are not similar. A rest has at most one row per
 card, so no group outgrows the catalog, however often its decks are played.
+
+Rests are made where they meet: a deck travels once for every three cards that its rests
+begin with, which are four, instead of once for each rest.
 """
 
 from __future__ import annotations
@@ -19,10 +22,20 @@ def shared_rests(played: DataFrame) -> DataFrame:
     ``wins``; ``completed`` lists (card, decks, wins) by card.
     """
     one = F.struct(F.col("card"), "decks", "wins")
-    return (played.select("cards", "decks", "wins", F.explode("cards").alias("card"))
-            .groupBy(F.array_remove("cards", F.col("card")).alias("rest"))
+    # A rest's home is told by its three lowest cards, so the rests of a deck have four homes at most:
+    # one without each of its three lowest cards, and one of all others.
+    def home_of(three):
+        return F.pmod(F.xxhash64(three), F.lit(1 << 16)).cast("int")
+
+    homes = [F.struct(home_of(F.slice(F.array_remove("cards", F.get("cards", F.lit(k))), 1, 3)).alias("home"),
+                      F.lit(k).alias("without")) for k in range(3)]
+    homes.append(F.struct(home_of(F.slice("cards", 1, 3)).alias("home"), F.lit(3).alias("without")))
+    at_home = played.select("cards", "decks", "wins", F.inline(F.array(*homes))).repartition("home")
+    left_out = F.slice("cards", F.col("without") + 1, F.when(F.col("without") < 3, 1).otherwise(F.size("cards")))
+    return (at_home.select("home", "cards", "decks", "wins", F.explode(left_out).alias("card"))
+            .groupBy("home", F.array_remove("cards", F.col("card")).alias("rest"))
             .agg(F.array_sort(F.collect_list(one)).alias("completed"))
-            .where(F.size("completed") > 1))
+            .where(F.size("completed") > 1).drop("home"))
 
 
 def similar_decks(played: DataFrame) -> DataFrame:
