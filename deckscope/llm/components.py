@@ -22,6 +22,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(least.select("u", F.col("m").alias("v"))).distinct()
 
 
+def star_links(edges: DataFrame) -> DataFrame:
+    """``edges`` after one pass, as ``u`` and the smaller ``v``: what is connected stays so, and most of it by one link."""
+    a, b = edges.columns
+    return _small_star(_large_star(edges.where(F.col(a) != F.col(b)).select(
+        F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node``, ``component`` for the nodes of ``edges`` (two columns of ids); the smallest id names a component.
 

@@ -29,14 +29,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckscope.llm.components import components
+from deckscope.llm.components import components, star_links
+from deckscope.llm.id_filter import split_by_ids
 from deckscope.llm.storage import read_table, stored
 from deckscope.llm.words import SHINGLE, labelled, mix, shingles, word_hashes
 
 SKETCHES = 12
 SIMILARITY = 0.8
 #: After the first comparisons, groups of up to so many texts are compared pair by pair.
-FEW = 8
+FEW = 64
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, (2, SKETCHES), dtype=np.uint64)
 
 
@@ -150,26 +151,31 @@ def group_pairs(members: DataFrame, few: int = 2) -> DataFrame:
     return led.union(both).groupBy("doc", "leader").agg(F.max("more").alias("more"))
 
 
+def _texts_of(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("doc", "leader")).alias("doc_id")).distinct()
+
+
 def link_texts(docs: DataFrame, representatives: DataFrame) -> DataFrame:
     """``node``, ``component`` of the different texts that are similar to another one."""
     members = representatives.select(F.explode("sketches").alias("key"), F.col("doc_id").alias("doc"), F.col("doc_id").alias("class")).distinct()
     pairs = stored(group_pairs(members), "text-pairs")
-    wanted = pairs.select(F.explode(F.array("doc", "leader")).alias("_wanted")).distinct()
-    texts = stored(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-                   .join(wanted, F.col("doc_id") == F.col("_wanted"), "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")), "candidate-texts")
-    done = classes = None
+    wanted = _texts_of(pairs)
+    may, _ = split_by_ids(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text")), "doc_id", wanted)
+    texts = stored(may.join(wanted, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")), "candidate-texts")
+    done = links = None
     while True:
-        compared = stored(compare(pairs, texts), "compared-texts")
-        links = compared.where("alike").select("doc", "leader")
-        # what earlier links connect is already reduced to one link for each text
-        classes = components(links if classes is None else links.union(classes))
+        compared = stored(compare(pairs, texts.join(_texts_of(pairs), "doc_id", "left_semi")), "compared-texts")
+        found = compared.where("alike").select("doc", "leader")
+        # one pass settles nearly all groups of one class; the others only cost comparisons
+        links = stored(star_links(found if links is None else found.union(links)), "text-links")
+        classes = links.groupBy("u").agg(F.min("v").alias("class"))
         led = pairs.where("more").select("doc", "leader")
         done = led if done is None else done.union(led)
-        members = (compared.select(F.explode("sketches").alias("key"), "doc").distinct().join(classes, F.col("doc") == F.col("node"), "left")
-                   .select("key", "doc", F.coalesce("component", "doc").alias("class")))
+        members = (compared.select(F.explode("sketches").alias("key"), "doc").distinct().join(classes, F.col("doc") == F.col("u"), "left")
+                   .select("key", "doc", F.coalesce("class", "doc").alias("class")))
         pairs = stored(group_pairs(members, FEW).join(done, ["doc", "leader"], "left_anti"), "text-pairs")
         if pairs.isEmpty():
-            return classes
+            return components(links)
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -192,11 +198,12 @@ def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The first document of each class, with all its columns; one row where its ``doc_id`` repeats."""
-    kept = stored(near_duplicate_classes(docs).where("kept and doc_id is not null")
-                  .groupBy(F.col("doc_id").alias("_kept_id")).agg((F.count("*") > 1).alias("_repeats")), "kept-documents")
-    same = docs["doc_id"] == F.col("_kept_id")
-    out = docs.join(kept.where("not _repeats"), same, "left_semi").unionByName(docs.where("doc_id is null"))
-    repeated = kept.where("_repeats")
+    marked = stored(near_duplicate_classes(docs).where("doc_id is not null").groupBy(F.col("doc_id").alias("_marked_id"))
+                    .agg(F.count_if("kept").alias("_kept")).where("_kept <> 1"), "dropped-documents")
+    may, others = split_by_ids(docs, "doc_id", marked.select("_marked_id"))
+    same = may["doc_id"] == F.col("_marked_id")
+    out = others.unionByName(may.join(marked, same, "left_anti"))
+    repeated = marked.where("_kept > 1")
     if repeated.isEmpty():
         return out
-    return out.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
+    return out.unionByName(may.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))

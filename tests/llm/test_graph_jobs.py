@@ -6,6 +6,7 @@ import numpy as np
 
 from deckscope.llm import chat_format, vector_duplicates, web_hosts
 from deckscope.llm.components import components
+from deckscope.llm.id_filter import split_by_ids
 
 
 def test_components_take_the_smallest_id(spark):
@@ -59,3 +60,12 @@ def test_conversations_fold_and_read_back(spark):
     assert [t.formatted[t.loss_start:t.loss_end] for t in turns] == ["", "Hello there", ""]
     assert [(r.conv_id, r.n_turns, r.loss_chars) for r in chat_format.format_conversations(events).orderBy("conv_id").collect()] == [
         (1, 2, 11), (2, 1, 0)]
+
+
+def test_id_filter_parts_rows_and_loses_none(spark):
+    rows = spark.createDataFrame([(i % 3000 if i % 50 else None, i) for i in range(6000)], "doc_id long, row long")
+    may, others = split_by_ids(rows, "doc_id", spark.createDataFrame([(i,) for i in range(0, 9000, 7)], "id long"))
+    passed, rest = ([(r.doc_id, r.row) for r in part.collect()] for part in (may, others))
+    assert sorted(row for _, row in passed + rest) == list(range(6000))
+    assert all(doc is None or doc % 7 for doc, _ in rest) and sum(doc is None or doc % 7 > 0 for doc, _ in passed) < 600
+    assert split_by_ids(rows, "doc_id", rows.select("doc_id").limit(0))[1].count() == 6000
