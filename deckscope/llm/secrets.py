@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckscope.llm.storage import read_table, stored
+from deckscope.llm.storage import read_table, small_batches, stored
 
 KINDS = ["assign", "access", "hex"]
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
@@ -59,7 +59,7 @@ def find_patterns(docs: DataFrame) -> DataFrame:
 
     def search(batches):
         names = ("kind", "start", "end", "value")
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for text in batch.column(1):
                 text = text.as_py() or ""
@@ -215,7 +215,7 @@ def remove_secrets(docs: DataFrame) -> DataFrame:
     place = docs.columns.index("text")
 
     def clean(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [None if t is None else mask(t, formats) for t in batch.column(place).to_pylist()]
             yield batch.set_column(place, "text", pa.array(texts, pa.string()))
 

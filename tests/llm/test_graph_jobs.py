@@ -3,10 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 
 from deckscope.llm import chat_format, vector_duplicates, web_hosts
 from deckscope.llm.components import components
 from deckscope.llm.id_filter import split_by_ids
+from deckscope.llm.storage import small_batches
 
 
 def test_components_take_the_smallest_id(spark):
@@ -69,3 +71,10 @@ def test_id_filter_parts_rows_and_loses_none(spark):
     assert sorted(row for _, row in passed + rest) == list(range(6000))
     assert all(doc is None or doc % 7 for doc, _ in rest) and sum(doc is None or doc % 7 > 0 for doc, _ in passed) < 600
     assert split_by_ids(rows, "doc_id", rows.select("doc_id").limit(0))[1].count() == 6000
+
+
+def test_small_batches_hold_all_rows():
+    batches = [pa.RecordBatch.from_pydict({"row": list(range(a, b))}) for a, b in ((0, 1200), (1200, 1200), (1200, 1300))]
+    parts = list(small_batches(batches, 500))
+    assert [part.num_rows for part in parts] == [500, 500, 200, 100]
+    assert [row for part in parts for row in part.column(0).to_pylist()] == list(range(1300))
